@@ -7,10 +7,18 @@ aggregation), never to every row.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Ship this module's functions with the tasks, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def fold_text_value(value: str | None) -> str | None:
@@ -22,7 +30,7 @@ def fold_text_value(value: str | None) -> str | None:
     return stripped.lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_text(values: pd.Series) -> pd.Series:
     """Vectorized :func:`fold_text_value`; 'Bogotá', ' BOGOTÁ' and 'Bogota' all give 'bogota'."""
     return values.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else fold_text_value(v))

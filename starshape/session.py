@@ -98,3 +98,21 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     stream = fs.create(hadoop_path, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None if it does not exist."""
+    if not path_exists(spark, path):
+        return None
+    if is_local_path(path):
+        with open(local_path(path), encoding="utf-8") as handle:
+            return handle.read()
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hadoop_path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
