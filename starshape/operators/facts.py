@@ -16,22 +16,24 @@ from starshape.operators.star import CELL_KEY
 
 FACT_COLUMNS = ("student_id", "academic_history_id", "program_id", "course_id", "group_id",
                 "professor_id", "grade_date_id", "grade", "approved", "recorded_at")
+# Rows of one cell that tie on recorded_at and grade are ordered by these
+# columns, larger first, so the choice never depends on arrival order.
+TIE_BREAK = ("approved", "professor_id", "student_id", "program_id")
 
 
 def current_facts(facts: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Keep one row per cell: the latest ``recorded_at``, ties to the larger grade.
 
-    A null grade ranks below any grade. Remaining ties (exact repeats) are
-    broken on the other columns so the choice is deterministic. The window is
+    A null grade ranks below any grade. Remaining ties are broken on
+    :data:`TIE_BREAK`, larger first, so the choice is deterministic. The window is
     planned with a group limit, so map tasks drop losing rows before the
     shuffle; cells are small, so no window partition grows with the data.
     ``columns`` narrows the output (and the shuffle) to what the caller needs.
     """
     keep = list(columns) if columns else list(facts.columns)
-    needed = list(dict.fromkeys([*CELL_KEY, "recorded_at", "grade", *keep]))
-    tie_break = [F.col(c).asc_nulls_last() for c in needed
-                 if c not in (*CELL_KEY, "recorded_at", "grade")]
-    order = [F.col("recorded_at").desc_nulls_last(), F.col("grade").desc_nulls_last(), *tie_break]
+    tie_break = [c for c in TIE_BREAK if c in facts.columns]
+    needed = list(dict.fromkeys([*CELL_KEY, "recorded_at", "grade", *tie_break, *keep]))
+    order = [F.col(c).desc_nulls_last() for c in ("recorded_at", "grade", *tie_break)]
     w = Window.partitionBy(*CELL_KEY).orderBy(*order)
     return (facts.select(*needed)
             .withColumn("_version", F.row_number().over(w))

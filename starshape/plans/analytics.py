@@ -111,7 +111,8 @@ def history_averages(wh: Warehouse) -> DataFrame:
     """Credit-weighted average of each history over the latest attempt of each course."""
     attempts = latest_attempts(wh)
     credits = F.sum("credits")
-    weighted = F.sum(F.col("grade") * F.col("credits"))
+    # Summed exactly in decimal, so equal averages rank as ties whatever the summation order.
+    weighted = F.sum(F.col("grade").cast("decimal(18,6)") * F.col("credits")).cast("double")
     return (attempts.groupBy("academic_history_id")
             .agg(F.count("*").alias("courses"),
                  credits.alias("credits"),
