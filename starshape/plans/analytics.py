@@ -241,8 +241,13 @@ def approx_grade_quantiles_by_course(spark: SparkSession, source_dir: str,
 
 
 def approx_distinct_students_by_course_term(spark: SparkSession, source_dir: str,
-                                            rsd: float = 0.01) -> DataFrame:
-    """Per course and term: exact fact count and a HyperLogLog++ estimate of distinct students."""
+                                            rsd: float = 0.005) -> DataFrame:
+    """Per course and term: exact fact count and a HyperLogLog++ estimate of distinct students.
+
+    ``rsd`` 0.005 gives 2^16 registers per group (about 48 KB of state), which
+    keeps register collisions rare enough that small groups stay within a few
+    percent; groups are course-terms, so their number does not grow with facts.
+    """
     wh = Warehouse(spark, source_dir)
     facts = join_term_dates(wh.grade_facts.select("course_id", "student_id", "grade_date_id"),
                             wh.term_dates)
