@@ -88,12 +88,14 @@ def first_grades(wh: Warehouse) -> DataFrame:
     """Denormalized facts reduced to one row per student, history and course.
 
     The row kept is the first by grade date, group, professor, grade and
-    approval (ascending, nulls and NaN last). All windows and aggregates
-    downstream are keyed by ``student_id`` first, so they can share one
-    clustering by student.
+    approval (ascending, nulls and NaN last). Rows are clustered by
+    ``student_id`` once: the de-duplication window and both nesting
+    aggregates are keyed by the student first, so they reuse that shuffle
+    instead of adding one each.
     """
     rows = denormalize(wh.grade_facts, wh.students, wh.academic_histories, wh.course_groups)
-    return dedup_keep_first(rows, ["student_id", "academic_history_id", "course_id"], FIRST_GRADE_ORDER)
+    by_student = rows.repartition("student_id")
+    return dedup_keep_first(by_student, ["student_id", "academic_history_id", "course_id"], FIRST_GRADE_ORDER)
 
 
 def flat_documents_of(first: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def export_documents(wh: Warehouse, target: str) -> dict[str, str]:
     paths = {name: f"{target}/{name}" for name in COLLECTION_SCHEMAS}
     write_jsonl(flat_documents_of(first_grades(wh)), paths["alt_grades"])
     flat = read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA)
-    write_jsonl(student_documents_of(flat), paths["students"])
+    write_jsonl(student_documents_of(flat.repartition("student_id")), paths["students"])
     write_jsonl(course_documents_of(wh.course_groups), paths["courses"])
     write_jsonl(professor_documents_of(wh.professors), paths["professors"])
     write_jsonl(wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()), paths["programs"])

@@ -19,6 +19,7 @@ stage, not the whole migration.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -36,7 +37,7 @@ from starshape.operators.wide import (
     pivot_wide,
     upsert_cells,
 )
-from starshape.session import cache_folder, path_exists, run_folder, write_marker
+from starshape.session import cache_folder, read_marker, run_folder, session_conf, write_marker
 from starshape.sources.warehouse import Warehouse
 
 KEY_TYPES: dict[str, T.DataType] = {
@@ -45,6 +46,8 @@ KEY_TYPES: dict[str, T.DataType] = {
 }
 STUDENT_KEY = ("student_id", "academic_history_id", "program_id", "year", "semester")
 DATABASE = "grades_wide"
+# One aggregate per course makes long generated methods; split them so the JIT compiles them.
+WIDE_CODEGEN = {"spark.sql.codegen.methodSplitThreshold": "256"}
 
 
 @dataclass(frozen=True)
@@ -238,29 +241,43 @@ def migrate_wide(wh: Warehouse, target: str, on_duplicate: str = "max",
     buckets = buckets or default_buckets(spark)
     wide = wide_rows(wh, courses, on_duplicate, facts)
     stored = StoredLayouts(spark, target, names, buckets)
-    write_by_term(wide, stored.term_path)
-    term = stored.term()
-    write_by_program(term, stored.program_path)
-    write_by_student(student_rows(term, names), stored.student_path, buckets,
-                     table_name(stored.student_path))
+    with session_conf(spark, WIDE_CODEGEN):
+        write_by_term(wide, stored.term_path)
+        term = stored.term()
+        write_by_program(term, stored.program_path)
+        write_by_student(student_rows(term, names), stored.student_path, buckets,
+                         table_name(stored.student_path))
     return stored
 
 
+def _layout_meta(text: str | None) -> dict | None:
+    """The course columns and bucket count a completion marker records, if it is readable."""
+    try:
+        meta = json.loads(text) if text else None
+    except ValueError:
+        return None
+    if not isinstance(meta, dict) or "value_columns" not in meta or "buckets" not in meta:
+        return None
+    return meta
+
+
 def stored_layouts(spark: SparkSession, source_dir: str) -> StoredLayouts:
     """The layouts of this source snapshot, migrating once and reusing the stored result.
 
     Lookups and averages read stored layouts, as they would in production; the
-    layouts are rebuilt when the source files change.
+    layouts are rebuilt when the source files change. The completion marker
+    records the course columns and bucket count, so a read needs no catalog job.
     """
     wh = Warehouse(spark, source_dir)
     fingerprint = wh.fingerprint(("grade_facts", "term_dates", "course_groups"))
     root = cache_folder(spark, "wide", fingerprint)
     marker = f"{root}/_COMPLETE"
-    if path_exists(spark, marker):
-        courses = catalog_courses(wh.course_groups)
-        return StoredLayouts(spark, root, [c.column_name for c in courses], default_buckets(spark))
+    meta = _layout_meta(read_marker(spark, marker))
+    if meta is not None:
+        return StoredLayouts(spark, root, list(meta["value_columns"]), int(meta["buckets"]))
     stored = migrate_wide(wh, root)
-    write_marker(spark, marker, "done")
+    write_marker(spark, marker, json.dumps({"value_columns": stored.value_columns,
+                                            "buckets": stored.buckets}))
     return stored
 
 

@@ -9,6 +9,7 @@ in a local test session, do we create a private folder and register it.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -23,9 +24,29 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Wide aggregates (one per course) generate long methods; splitting them
+    # keeps each under the JIT's size limit.
+    "spark.sql.codegen.methodSplitThreshold": "256",
 }
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply runtime SQL settings for the actions inside the block, then restore them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "starshape") -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
