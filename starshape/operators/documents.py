@@ -66,3 +66,8 @@ def nest_children(df: DataFrame, keys: Sequence[str], parent_columns: Sequence[s
     grouped = df.groupBy(*keys).agg(*aggs)
     parents = [F.col(f"_parent.{c}").alias(c) for c in parent_columns]
     return grouped.select(*keys, *parents, name)
+
+
+def order_documents(docs: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Documents in key order on request (a global sort); child arrays are always sorted when nested."""
+    return docs.orderBy(*key) if key else docs

@@ -240,12 +240,23 @@ def migrate_wide(wh: Warehouse, target: str, on_duplicate: str = "max",
     names = [c.column_name for c in courses]
     buckets = buckets or default_buckets(spark)
     wide = wide_rows(wh, courses, on_duplicate, facts)
-    stored = StoredLayouts(spark, target, names, buckets)
+    return load_layouts(wide, StoredLayouts(spark, target, names, buckets))
+
+
+def load_layouts(wide: DataFrame, stored: StoredLayouts) -> StoredLayouts:
+    """Send every wide K6 row to the three layouts, replacing their contents.
+
+    The term layout is written from ``wide``; the program and student layouts
+    are read from the committed term files, so ``wide`` is computed once
+    without being cached. Each layout commits on its own; a rerun repairs a
+    partial load because every write replaces its layout whole.
+    """
+    spark = wide.sparkSession
     with session_conf(spark, WIDE_CODEGEN):
         write_by_term(wide, stored.term_path)
         term = stored.term()
         write_by_program(term, stored.program_path)
-        write_by_student(student_rows(term, names), stored.student_path, buckets,
+        write_by_student(student_rows(term, stored.value_columns), stored.student_path, stored.buckets,
                          table_name(stored.student_path))
     return stored
 

@@ -24,6 +24,8 @@ def duckdb_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
