@@ -88,14 +88,12 @@ def first_grades(wh: Warehouse) -> DataFrame:
     """Denormalized facts reduced to one row per student, history and course.
 
     The row kept is the first by grade date, group, professor, grade and
-    approval (ascending, nulls and NaN last). Rows are clustered by
-    ``student_id`` once: the de-duplication window and both nesting
-    aggregates are keyed by the student first, so they reuse that shuffle
-    instead of adding one each.
+    approval (ascending, nulls and NaN last). The de-duplication shuffles on
+    all three keys, so a student with very many rows spreads over many
+    tasks, and its group limit drops repeated rows on the map side.
     """
     rows = denormalize(wh.grade_facts, wh.students, wh.academic_histories, wh.course_groups)
-    by_student = rows.repartition("student_id")
-    return dedup_keep_first(by_student, ["student_id", "academic_history_id", "course_id"], FIRST_GRADE_ORDER)
+    return dedup_keep_first(rows, ["student_id", "academic_history_id", "course_id"], FIRST_GRADE_ORDER)
 
 
 def flat_documents_of(first: DataFrame) -> DataFrame:
@@ -123,8 +121,11 @@ def student_documents_of(flat: DataFrame, drop_null_keys: bool = True) -> DataFr
     """
     if drop_null_keys:
         flat = flat.na.drop(how="any", subset=list(STUDENT_GROUPING_FIELDS))
+    # A document holds all of one student's grades, so its rows meet in one
+    # task anyway; clustering by student once lets both nesting aggregates
+    # reuse the same shuffle.
     histories = nest_children(
-        flat, ["student_id", "academic_history_id"],
+        flat.repartition("student_id"), ["student_id", "academic_history_id"],
         ["program_id", "history_start_date", "history_end_date", "history_status",
          *STUDENT_FIELDS[1:]],
         list(GRADE_FIELDS), "grades", ["course_id"])
@@ -219,7 +220,7 @@ def export_documents(wh: Warehouse, target: str) -> dict[str, str]:
     paths = {name: f"{target}/{name}" for name in COLLECTION_SCHEMAS}
     write_jsonl(flat_documents_of(first_grades(wh)), paths["alt_grades"])
     flat = read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA)
-    write_jsonl(student_documents_of(flat.repartition("student_id")), paths["students"])
+    write_jsonl(student_documents_of(flat), paths["students"])
     write_jsonl(course_documents_of(wh.course_groups), paths["courses"])
     write_jsonl(professor_documents_of(wh.professors), paths["professors"])
     write_jsonl(wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()), paths["programs"])
