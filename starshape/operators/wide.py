@@ -75,25 +75,21 @@ def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,
                columns: Sequence[str], on_duplicate: str = "error") -> DataFrame:
     """Long to wide: one row per ``index``, one float column per name in ``columns``.
 
-    Written as one conditional aggregate per column, so the plan has a single
-    shuffle on ``index`` with partial aggregation, and unused columns can be
-    pruned. ``on_duplicate="error"`` fails when two long rows fill one cell;
-    ``"max"`` keeps the largest non-null value. Rows whose values are all null
-    are kept, with every cell null.
+    Spark's pivot over the given names: each ``(index, column)`` cell is
+    aggregated first (combining on the map side), then cells are placed into
+    their columns by a hash lookup of the name, so the work per long row does
+    not grow with the number of columns. ``on_duplicate="error"`` fails when
+    two long rows fill one cell; ``"max"`` keeps the largest non-null value.
+    Rows whose values are all null are kept, with every cell null.
     """
     if on_duplicate not in ("error", "max"):
         raise ValueError("on_duplicate must be 'error' or 'max'")
-    aggs: list[Column] = []
-    for name in columns:
-        hit = F.col(column) == F.lit(name)
-        cell = F.max(F.when(hit, F.col(value))).cast(T.FloatType())
-        if on_duplicate == "error":
-            cell = F.when(F.count_if(hit) > 1, F.raise_error(F.lit(
-                f"duplicate wide cell for column {name}"))).otherwise(cell)
-        aggs.append(cell.alias(name))
-    if not aggs:
+    if not columns:
         return long.select(*index).distinct()
-    return long.groupBy(*index).agg(*aggs)
+    cell = F.max(F.col(value)).cast(T.FloatType())
+    if on_duplicate == "error":
+        cell = F.when(F.count("*") > 1, F.raise_error(F.lit("duplicate wide cell"))).otherwise(cell)
+    return long.groupBy(*index).pivot(column, list(columns)).agg(cell).select(*index, *columns)
 
 
 def duplicate_cells(long: DataFrame, index: Sequence[str], column: str,
