@@ -72,18 +72,27 @@ def catalog_courses(course_groups: DataFrame) -> list[CatalogCourse]:
 
 
 def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,
-               columns: Sequence[str], on_duplicate: str = "error") -> DataFrame:
+               columns: Sequence[str], on_duplicate: str = "error", placed: bool = False) -> DataFrame:
     """Long to wide: one row per ``index``, one float column per name in ``columns``.
 
     Spark's pivot over the given names: each ``(index, column)`` cell is
-    aggregated first (combining on the map side), then cells are placed into
-    their columns by a hash lookup of the name, so the work per long row does
-    not grow with the number of columns. ``on_duplicate="error"`` fails when
-    two long rows fill one cell; ``"max"`` keeps the largest non-null value.
-    Rows whose values are all null are kept, with every cell null.
+    aggregated, then cells are placed into their columns by a hash lookup of
+    the name, so the work per long row does not grow with the number of
+    columns. The long rows are hash-partitioned on ``index`` first, which
+    satisfies both aggregates: one shuffle of narrow long rows, instead of a
+    second shuffle of one dense array per index value and map task.
+    ``placed=True`` says the rows are already partitioned on columns of
+    ``index`` only (such as a layout's range partitioning on its full order),
+    so each index value sits in one task and no exchange is added.
+
+    ``on_duplicate="error"`` fails when two long rows fill one cell; ``"max"``
+    keeps the largest non-null value. Rows whose values are all null are kept,
+    with every cell null.
     """
     if on_duplicate not in ("error", "max"):
         raise ValueError("on_duplicate must be 'error' or 'max'")
+    if not placed:
+        long = long.repartition(*index)
     if not columns:
         return long.select(*index).distinct()
     cell = F.max(F.col(value)).cast(T.FloatType())

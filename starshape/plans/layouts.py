@@ -91,17 +91,27 @@ def checked_long(facts: DataFrame, term_dates: DataFrame, course_groups: DataFra
 
 
 def wide_rows(wh: Warehouse, courses: Sequence[CatalogCourse] | None = None,
-              on_duplicate: str = "max", facts: DataFrame | None = None) -> DataFrame:
+              on_duplicate: str = "max", facts: DataFrame | None = None,
+              layout: Layout | None = None) -> DataFrame:
     """The pivot: one row per K6 with one float cell per catalog course.
 
     A cell is the largest non-null grade of its long rows (NaN counts as null)
     when ``on_duplicate="max"``; ``"error"`` rejects repeated cells instead.
+    With a ``layout`` whose order holds only K6 columns, the long rows are
+    range-partitioned on that order before the pivot: both pivot aggregates
+    run inside those ranges and the wide rows come out placed for the
+    layout's write, one shuffle in all (see ``write_partitioned(placed=True)``).
     """
     courses = courses if courses is not None else catalog_courses(wh.course_groups)
     facts = facts if facts is not None else wh.grade_facts
     long = checked_long(facts, wh.term_dates, wh.course_groups)
     names = [c.column_name for c in courses]
-    return pivot_wide(long, K6, "column_name", "grade", names, on_duplicate).select(*K6, *names)
+    placed = layout is not None
+    if placed:
+        if not set(layout.order) <= set(K6):
+            raise ValueError(f"layout {layout.name} is not ordered on K6 columns only")
+        long = long.repartitionByRange(_tasks(wh.spark), *layout.order)
+    return pivot_wide(long, K6, "column_name", "grade", names, on_duplicate, placed).select(*K6, *names)
 
 
 def _tasks(spark: SparkSession) -> int:
@@ -118,15 +128,20 @@ def cluster_rows(df: DataFrame, layout: Layout, num_partitions: int | None = Non
     return df.repartitionByRange(n, *layout.order).sortWithinPartitions(*layout.order)
 
 
-def write_partitioned(wide: DataFrame, layout: Layout, path: str) -> None:
-    """Write a partitioned layout, replacing everything at ``path`` (static overwrite)."""
-    (cluster_rows(wide, layout).write.mode("overwrite")
+def write_partitioned(wide: DataFrame, layout: Layout, path: str, placed: bool = False) -> None:
+    """Write a partitioned layout, replacing everything at ``path`` (static overwrite).
+
+    ``placed=True`` means ``wide`` is already range-partitioned on the
+    layout's order (``wide_rows(layout=...)``), so only the per-task sort runs.
+    """
+    rows = wide.sortWithinPartitions(*layout.order) if placed else cluster_rows(wide, layout)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*layout.partition_by).parquet(path))
 
 
-def write_by_term(wide: DataFrame, path: str) -> None:
-    write_partitioned(wide, TERM, path)
+def write_by_term(wide: DataFrame, path: str, placed: bool = False) -> None:
+    write_partitioned(wide, TERM, path, placed)
 
 
 def write_by_program(wide: DataFrame, path: str) -> None:
@@ -239,21 +254,22 @@ def migrate_wide(wh: Warehouse, target: str, on_duplicate: str = "max",
     courses = catalog_courses(wh.course_groups)
     names = [c.column_name for c in courses]
     buckets = buckets or default_buckets(spark)
-    wide = wide_rows(wh, courses, on_duplicate, facts)
-    return load_layouts(wide, StoredLayouts(spark, target, names, buckets))
+    wide = wide_rows(wh, courses, on_duplicate, facts, layout=TERM)
+    return load_layouts(wide, StoredLayouts(spark, target, names, buckets), placed=True)
 
 
-def load_layouts(wide: DataFrame, stored: StoredLayouts) -> StoredLayouts:
+def load_layouts(wide: DataFrame, stored: StoredLayouts, placed: bool = False) -> StoredLayouts:
     """Send every wide K6 row to the three layouts, replacing their contents.
 
-    The term layout is written from ``wide``; the program and student layouts
+    The term layout is written from ``wide`` (``placed``: already
+    range-partitioned on the term order); the program and student layouts
     are read from the committed term files, so ``wide`` is computed once
     without being cached. Each layout commits on its own; a rerun repairs a
     partial load because every write replaces its layout whole.
     """
     spark = wide.sparkSession
     with session_conf(spark, WIDE_CODEGEN):
-        write_by_term(wide, stored.term_path)
+        write_by_term(wide, stored.term_path, placed)
         term = stored.term()
         write_by_program(term, stored.program_path)
         write_by_student(student_rows(term, stored.value_columns), stored.student_path, stored.buckets,
@@ -369,9 +385,9 @@ def wide_table_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_columns(table)
 
 
-def reload_table(wide: DataFrame, layout: Layout, path: str) -> None:
+def reload_table(wide: DataFrame, layout: Layout, path: str, placed: bool = False) -> None:
     """Empty a partitioned layout and load it again; partitions absent from ``wide`` disappear."""
-    write_partitioned(wide, layout, path)
+    write_partitioned(wide, layout, path, placed)
 
 
 def layout_reload(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -381,9 +397,9 @@ def layout_reload(spark: SparkSession, source_dir: str, target: str | None = Non
     courses = catalog_courses(wh.course_groups)
     names = [c.column_name for c in courses]
     path = f"{target or run_folder(spark, 'layout_reload')}/term"
-    reload_table(wide_rows(wh, courses), TERM, path)
+    reload_table(wide_rows(wh, courses, layout=TERM), TERM, path, placed=True)
     extract = wh.grade_facts.where(F.col("grade_date_id") >= from_date_id)
-    reload_table(wide_rows(wh, courses, facts=extract), TERM, path)
+    reload_table(wide_rows(wh, courses, facts=extract, layout=TERM), TERM, path, placed=True)
     return layout_cells(read_partitioned(spark, path, names), K6, names)
 
 
