@@ -189,3 +189,22 @@ def test_positions_are_dense_within_each_term(spark, sf001):
                 F.count("*").alias("n"), F.max("partition_rows").alias("size"))
            .where("lo != 1 OR hi != n OR size != n"))
     assert bad.count() == 0
+
+
+def _shuffles(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip() for line in plan.splitlines()
+            if "Exchange" in line and "BroadcastExchange" not in line]
+
+
+def test_pivot_shuffles_the_long_rows_once(spark, sf001):
+    long = layouts.checked_long(*(Warehouse(spark, sf001).table(t)
+                                  for t in ("grade_facts", "term_dates", "course_groups")))
+    wide = pivot_wide(long, layouts.K6, "column_name", "grade", ["a", "b"], "max")
+    assert len(_shuffles(wide)) == 1
+
+
+def test_term_layout_rows_are_pivoted_inside_their_write_ranges(spark, sf001):
+    wide = layouts.wide_rows(Warehouse(spark, sf001), layout=layouts.TERM)
+    shuffles = _shuffles(wide.sortWithinPartitions(*layouts.TERM.order))
+    assert len(shuffles) == 1 and "rangepartitioning(year" in shuffles[0]
