@@ -240,17 +240,39 @@ def document_export(spark: SparkSession, source_dir: str, target: str | None = N
     return out
 
 
+def write_read_copy(docs: DataFrame, path: str) -> None:
+    """A Parquet copy of a collection for reads, in ranges of history and group, sorted by them.
+
+    A lookup on ``academic_history_id`` skips every row group whose min/max
+    statistics exclude the id; a lookup on ``group_id`` still scans all files
+    but with the predicate pushed into the scan and only the needed columns
+    decoded, instead of parsing every JSON line. One history holds a handful
+    of documents, so the ranges stay even.
+    """
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (docs.repartitionByRange(n, "academic_history_id", "group_id")
+     .sortWithinPartitions("academic_history_id", "group_id")
+     .write.mode("overwrite").parquet(path))
+
+
 def stored_flat_collection(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The exported flat grades collection of this source, exported once and then reused."""
+    """The exported flat grades collection of this source, exported once and then reused.
+
+    The JSON Lines collection is what the export produces; reads go to a
+    Parquet copy made from it as read back (:func:`write_read_copy`), the way a
+    document store answers from an index rather than by parsing documents.
+    """
     wh = Warehouse(spark, source_dir)
     fingerprint = wh.fingerprint(("grade_facts", "students", "academic_histories", "course_groups"))
-    root = cache_folder(spark, "alt_grades", fingerprint)
+    root = cache_folder(spark, "flat_grades", fingerprint)
     path = f"{root}/alt_grades"
+    copy = f"{root}/alt_grades_reads"
     marker = f"{root}/_COMPLETE"
     if not path_exists(spark, marker):
         write_jsonl(flat_documents_of(first_grades(wh)), path)
+        write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), copy)
         write_marker(spark, marker, "done")
-    return read_collection(spark, path, FLAT_GRADE_SCHEMA)
+    return spark.read.schema(FLAT_GRADE_SCHEMA).parquet(copy)
 
 
 # The four document reads: group 1298 by aggregation-match and by find (the

@@ -119,3 +119,8 @@ def test_export_counts_match_the_collections(spark, sf001, tmp_path):
     assert counts["courses"] == documents.course_documents(spark, sf001).count()
     text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "export" / "students").glob("part-*"))
     assert "NaN" not in text
+
+
+def test_history_lookup_reaches_the_scan_as_a_pushed_filter(spark, sf001):
+    plan = documents.grades_by_history_113(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "EqualTo(academic_history_id,113)" in plan
