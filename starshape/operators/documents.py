@@ -27,13 +27,17 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                    order_by: Sequence[str]) -> DataFrame:
+                    order_by: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Parent attributes taken from the first row of each group under ``order_by``.
 
     One ``min_by`` aggregate per group, so it combines on the map side.
+    ``extra`` aggregates (named, such as the group's child list) are computed
+    in the same aggregate and follow the attributes, so the rows shuffle once.
     """
     picked = F.min_by(F.struct(*columns), F.struct(*order_by)).alias("_first")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
+    out = df.groupBy(*keys).agg(picked, *extra)
+    rest = [c for c in out.columns if c not in (*keys, "_first")]
+    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns], *rest)
 
 
 def sorted_struct_list(fields: Sequence[str | Column], sort_by: Sequence[str]) -> Column:

@@ -153,16 +153,18 @@ def student_json_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("student_id", to_document(*docs.columns).alias("json"))
 
 
+COURSE_FIELDS = ("sia_code", "name", "credits", "hourly_intensity")
+
+
 def course_documents_of(course_groups: DataFrame) -> DataFrame:
-    """One document per course: attributes of its smallest group row, and all its groups."""
-    attrs = first_per_group(course_groups, ["course_id"],
-                            ["sia_code", "name", "credits", "hourly_intensity"], ["group_id"])
-    groups = course_groups.groupBy("course_id").agg(
-        F.array_sort(F.collect_list(F.struct(
-            "group_id", "group_number", "seats", "hourly_intensity_am", "hourly_intensity_pm")))
-        .alias("groups"))
-    return attrs.join(groups, "course_id").select(
-        "course_id", "sia_code", "name", "credits", "hourly_intensity", "groups")
+    """One document per course: attributes of its smallest group row, and all its groups.
+
+    Both come from one aggregate per course, so the group rows are shuffled
+    once and no join is needed.
+    """
+    groups = F.array_sort(F.collect_list(F.struct(
+        "group_id", "group_number", "seats", "hourly_intensity_am", "hourly_intensity_pm"))).alias("groups")
+    return first_per_group(course_groups, ["course_id"], COURSE_FIELDS, ["group_id"], [groups])
 
 
 def course_documents(spark: SparkSession, source_dir: str) -> DataFrame:
