@@ -1,11 +1,11 @@
 """Star joins: grade facts with their dimensions.
 
 Every join here is an inner equi-join; facts without a match are dropped.
-``term_dates`` has one row per calendar day and is broadcast explicitly. The
-other dimensions grow with the data, so the planner chooses: a broadcast when
-the scan's size estimate is under ``spark.sql.autoBroadcastJoinThreshold``,
-otherwise a shuffle join that adaptive execution may still turn into a
-broadcast, or split where a key is skewed.
+No join carries a broadcast hint, so every broadcast is size-checked: the
+planner broadcasts a side only when its size estimate is under
+``spark.sql.autoBroadcastJoinThreshold`` (``term_dates``, one row per calendar
+day, always is), otherwise it plans a shuffle join that adaptive execution may
+still turn into a broadcast from runtime sizes, or split where a key is skewed.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ CELL_KEY = ("academic_history_id", "course_id", "group_id", "grade_date_id")
 
 def join_term_dates(facts: DataFrame, term_dates: DataFrame) -> DataFrame:
     """Add ``year`` and ``semester`` on ``grade_date_id = date_id`` (inner)."""
-    dates = F.broadcast(term_dates.select(
-        F.col("date_id").alias("grade_date_id"), "year", "semester"))
+    dates = term_dates.select(F.col("date_id").alias("grade_date_id"), "year", "semester")
     return facts.join(dates, "grade_date_id", "inner")
 
 

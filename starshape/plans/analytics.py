@@ -306,10 +306,10 @@ def history_credit_progress(spark: SparkSession, source_dir: str) -> DataFrame:
               .groupBy("academic_history_id", "course_id").agg(F.max("credits").alias("credits"))
               .groupBy("academic_history_id")
               .agg(F.count("*").alias("passed_courses"), F.sum("credits").alias("passed_credits")))
-    required = F.broadcast(wh.study_programs.select(
+    required = wh.study_programs.select(
         "program_id",
         sum((F.coalesce(F.col(c), F.lit(0)) for c in CREDIT_COLUMNS), F.lit(0)).cast("bigint")
-        .alias("required")))
+        .alias("required"))
     histories = wh.academic_histories.select("academic_history_id", "program_id")
     out = (histories.join(passed, "academic_history_id", "left")
            .join(required, "program_id", "left"))

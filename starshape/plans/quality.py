@@ -171,8 +171,7 @@ def quarantine_facts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     duplicates a fact, because dimension keys are unique.
     """
     facts = wh.grade_facts
-    dates = F.broadcast(wh.term_dates.select(F.col("date_id").alias("grade_date_id"),
-                                             F.lit(True).alias("_date")))
+    dates = wh.term_dates.select(F.col("date_id").alias("grade_date_id"), F.lit(True).alias("_date"))
     groups = wh.course_groups.select("course_id", "group_id", F.lit(True).alias("_group")).distinct()
     students = wh.students.select("student_id", F.lit(True).alias("_student"))
     histories = wh.academic_histories.select("academic_history_id", F.lit(True).alias("_history"))

@@ -74,11 +74,6 @@ KEYS: dict[str, tuple[str, ...]] = {
     "study_programs": ("program_id",),
 }
 
-# Dimensions whose size is fixed by the calendar or the program list; they may
-# always be broadcast. The others grow with the data and are left to the
-# planner's size estimate and to adaptive execution.
-FIXED_SIZE_TABLES = ("term_dates", "study_programs")
-
 TABLES = tuple(SCHEMAS)
 
 

@@ -39,8 +39,7 @@ def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def _dates(term_dates: DataFrame) -> DataFrame:
-    return F.broadcast(term_dates.select(F.col("date_id").alias("grade_date_id"), "year", "semester",
-                                         "full_date"))
+    return term_dates.select(F.col("date_id").alias("grade_date_id"), "year", "semester", "full_date")
 
 
 def _run(writer) -> None:
