@@ -124,3 +124,15 @@ def test_export_counts_match_the_collections(spark, sf001, tmp_path):
 def test_history_lookup_reaches_the_scan_as_a_pushed_filter(spark, sf001):
     plan = documents.grades_by_history_113(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan and "EqualTo(academic_history_id,113)" in plan
+
+
+def test_first_row_attributes_and_extra_aggregates_come_from_one_grouping(spark):
+    from starshape.operators.documents import first_per_group
+
+    rows = [(1, 3, "c"), (1, 2, "b"), (1, 2, "b"), (2, None, "x"), (2, 5, None), (3, None, "only")]
+    df = spark.createDataFrame(rows, "k int, g int, name string")
+    out = first_per_group(df, ["k"], ["name"], ["g"], [F.count("*").alias("rows")])
+    assert out.columns == ["k", "name", "rows"]
+    got = {r.k: (r.name, r.rows) for r in out.collect()}
+    # A null ordering value sorts first, as in ascending struct order.
+    assert got == {1: ("b", 3), 2: ("x", 2), 3: ("only", 1)}
