@@ -174,3 +174,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-copy group of every document at a similarity of 0.85."""
     return near_copy_groups(corpus_table(spark, sf_dir, "documents"), percent=85)
+
+
+def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies, with the columns of ``docs``; rows with a null id stay."""
+    gone = near_copy_groups(docs, percent).where("NOT kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -100,3 +100,9 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weight, probability and decision for every document."""
     docs = corpus_table(spark, sf_dir, "documents")
     return mix_documents(docs.select("doc_id", "source", "lang", "text")).drop("text")
+
+
+def sample_mix(docs: DataFrame) -> DataFrame:
+    """The sampled documents of ``mix_documents``, with the columns of ``docs``."""
+    own = [f"_in_{c}" if c in ADDED else c for c in docs.columns]
+    return mix_documents(docs.toDF(*own)).where("kept").select(*own).toDF(*docs.columns)
