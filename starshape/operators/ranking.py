@@ -2,7 +2,7 @@
 
 A window partitioned by a low-cardinality key puts a whole partition in one
 task. These operators avoid that: positions come from a range partitioning
-plus per-task offsets, and competition ranks from counts of distinct values.
+plus per-task offsets.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starshape.session import run_folder
+
 
 def partition_position(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str],
                        position: str = "position", size: str = "partition_rows",
@@ -31,7 +33,10 @@ def partition_position(df: DataFrame, partition_cols: Sequence[str], order_cols:
                .withColumn("_task", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
     local = F.col("_row") - F.shiftleft(F.col("_task").cast("long"), 33)
-    indexed = indexed.withColumn("_local", local).drop("_row")
+    # Stored once, so that counts and rows see the same ranges.
+    path = run_folder(df.sparkSession, "positions")
+    indexed.withColumn("_local", local).drop("_row").write.parquet(path)
+    indexed = df.sparkSession.read.parquet(path)
     counts = indexed.groupBy("_task", *partition_cols).agg(
         F.min("_local").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(*partition_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,25 +50,6 @@ def partition_position(df: DataFrame, partition_cols: Sequence[str], order_cols:
             .drop("_task", "_local", "_first", "_offset"))
 
 
-def rank_by_counting(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                     rank: str = "rank", size: str = "group_size") -> DataFrame:
-    """Competition rank by descending ``value_col`` within ``group_cols``.
-
-    rank = 1 + number of rows in the group with a strictly larger value; equal
-    values share a rank and leave gaps. Computed from per-(group, value)
-    counts, so the window sees distinct values only and a hot group is never
-    sorted in one task. Rows with a null value get no rank.
-    """
-    counts = df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_n"))
-    above = (Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = (counts
-             .withColumn(rank, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
-             .withColumn(size, F.sum("_n").over(Window.partitionBy(*group_cols)))
-             .drop("_n"))
-    return df.join(ranks, [*group_cols, value_col], "inner")
-
-
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column],
                     k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order_by``, numbered 1..k.

@@ -165,7 +165,7 @@ def upsert_cells(existing: DataFrame, incoming: DataFrame, key: Sequence[str],
     New keys are added; a supplied (non-null) incoming cell replaces the old
     one; an omitted cell survives. ``carry_columns`` (such as ``group_id``) take
     the incoming value where the key is incoming, else the existing one. Both
-    sides must be unique on ``key``; the schema is widened to the union of
+    sides must be unique on ``key``, which is never null; the schema is widened to the union of
     both sides' value columns.
     """
     old = widen(existing, value_columns).select(
@@ -174,7 +174,7 @@ def upsert_cells(existing: DataFrame, incoming: DataFrame, key: Sequence[str],
         *key, *carry_columns, *value_columns, F.lit(True).alias("_new"))
     o = old.alias("o")
     n = new.alias("n")
-    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in key]
+    cond = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in key]
     joined = o.join(n, cond, "full_outer")
     is_new = F.col("n._new").isNotNull()
     out = [F.when(is_new, F.col(f"n.{k}")).otherwise(F.col(f"o.{k}")).alias(k) for k in key]

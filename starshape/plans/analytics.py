@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starshape.functions.columns import PASS_MARK, is_usable_grade, usable_grade
 from starshape.operators.facts import current_facts
-from starshape.operators.ranking import rank_by_counting, top_k_per_group
+from starshape.operators.ranking import top_k_per_group
 from starshape.operators.star import join_course_groups, join_term_dates
 from starshape.sources.warehouse import Warehouse
 
@@ -240,20 +240,18 @@ def approx_grade_quantiles_by_course(spark: SparkSession, source_dir: str,
                                              for i, n in enumerate(("p25", "p50", "p75", "p90"))]))
 
 
-def approx_distinct_students_by_course_term(spark: SparkSession, source_dir: str,
-                                            rsd: float = 0.005) -> DataFrame:
-    """Per course and term: exact fact count and a HyperLogLog++ estimate of distinct students.
+def approx_distinct_students_by_course_term(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course and term: exact fact count and a HyperLogLog estimate of distinct students.
 
-    ``rsd`` 0.005 gives 2^16 registers per group (about 48 KB of state), which
-    keeps register collisions rare enough that small groups stay within a few
-    percent; groups are course-terms, so their number does not grow with facts.
+    The sketches stay small where a group has few students, so what each task
+    sends follows its data.
     """
     wh = Warehouse(spark, source_dir)
     facts = join_term_dates(wh.grade_facts.select("course_id", "student_id", "grade_date_id"),
                             wh.term_dates)
     return (facts.groupBy("course_id", "year", "semester")
             .agg(F.count("*").alias("facts"),
-                 F.approx_count_distinct("student_id", rsd).cast("double").alias("students_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("student_id", 14)).cast("double").alias("students_estimate")))
 
 
 def course_term_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,7 +271,9 @@ def rank_in_group(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = _current(wh, "course_id", "group_id", "academic_history_id", "student_id",
                      "grade_date_id", "grade")
     facts = join_term_dates(facts.where(is_usable_grade("grade")), wh.term_dates)
-    ranked = rank_by_counting(facts, ["course_id", "group_id", "year", "semester"], "grade")
+    group = Window.partitionBy("course_id", "group_id", "year", "semester")
+    ranked = facts.withColumns({"rank": F.rank().over(group.orderBy(F.desc("grade"))),
+                                "group_size": F.count(F.lit(1)).over(group)})
     return ranked.select("course_id", "group_id", "year", "semester", "academic_history_id",
                          "student_id", "grade_date_id", "grade", "rank", "group_size")
 

@@ -107,9 +107,17 @@ def flat_documents_of(first: DataFrame) -> DataFrame:
         "professor_id", "credits", nan_to_null("grade").alias("grade"), "approved")
 
 
-def flat_grade_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One flat document per student, academic history and course (the ``alt_grades`` collection)."""
-    return flat_documents_of(first_grades(Warehouse(spark, source_dir)))
+def written_collection(docs: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write ``docs`` as the JSON Lines collection ``name`` and return it as read back."""
+    spark = docs.sparkSession
+    path = f"{target or run_folder(spark, name)}/{name}"
+    write_jsonl(docs, path)
+    return read_collection(spark, path, COLLECTION_SCHEMAS[name])
+
+
+def flat_grade_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the ``alt_grades`` collection: one flat document per student, academic history and course."""
+    return written_collection(flat_documents_of(first_grades(Warehouse(spark, source_dir))), "alt_grades", target)
 
 
 def student_documents_of(flat: DataFrame, drop_null_keys: bool = True) -> DataFrame:
@@ -144,7 +152,7 @@ def student_documents_of(flat: DataFrame, drop_null_keys: bool = True) -> DataFr
 
 def student_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested document per student with facts and complete grouping attributes."""
-    return student_documents_of(flat_grade_documents(spark, source_dir))
+    return student_documents_of(flat_documents_of(first_grades(Warehouse(spark, source_dir))))
 
 
 def student_json_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,9 +175,9 @@ def course_documents_of(course_groups: DataFrame) -> DataFrame:
     return first_per_group(course_groups, ["course_id"], COURSE_FIELDS, ["group_id"], [groups])
 
 
-def course_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``courses`` collection."""
-    return course_documents_of(Warehouse(spark, source_dir).course_groups)
+def course_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the ``courses`` collection."""
+    return written_collection(course_documents_of(Warehouse(spark, source_dir).course_groups), "courses", target)
 
 
 def professor_documents_of(professors: DataFrame) -> DataFrame:
@@ -179,14 +187,15 @@ def professor_documents_of(professors: DataFrame) -> DataFrame:
         date_to_string("retirement_date").alias("retirement_date"))
 
 
-def professor_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``professors`` collection: one flat document per professor, dates as text."""
-    return professor_documents_of(Warehouse(spark, source_dir).professors)
+def professor_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the ``professors`` collection: one flat document per professor, dates as text."""
+    return written_collection(professor_documents_of(Warehouse(spark, source_dir).professors), "professors", target)
 
 
-def program_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ``programs`` collection: one flat document per study program, values unchanged."""
-    return Warehouse(spark, source_dir).study_programs.select(*PROGRAM_SCHEMA.fieldNames())
+def program_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the ``programs`` collection: one flat document per study program, values unchanged."""
+    programs = Warehouse(spark, source_dir).study_programs.select(*PROGRAM_SCHEMA.fieldNames())
+    return written_collection(programs, "programs", target)
 
 
 def grades_denormalized(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +326,7 @@ def grades_by_history_134(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def students_left_out_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students with flat grade documents but no nested document, and which attributes are null."""
-    flat = flat_grade_documents(spark, source_dir)
+    flat = flat_documents_of(first_grades(Warehouse(spark, source_dir)))
     counts = (flat.select("student_id", *STUDENT_GROUPING_FIELDS)
               .where(" OR ".join(f"{c} IS NULL" for c in STUDENT_GROUPING_FIELDS))
               .groupBy("student_id", *STUDENT_GROUPING_FIELDS).agg(F.count("*").alias("documents")))

@@ -9,7 +9,7 @@ from starshape.operators.facts import FACT_COLUMNS
 from starshape.operators.sampling import stratified_sample
 from starshape.session import run_folder
 from starshape.sources.jdbc import enforce_schema, read_sql_source
-from starshape.sources.warehouse import KEYS, SCHEMAS, TABLES, Warehouse
+from starshape.sources.warehouse import KEYS, SCHEMAS, TABLES, Warehouse, table_path
 
 
 def snapshot_table(df: DataFrame, name: str, lake_dir: str) -> str:
@@ -38,10 +38,12 @@ def extract_jdbc_table(spark: SparkSession, url: str, name: str, num_partitions:
 def snapshot_warehouse(wh: Warehouse, lake_dir: str) -> dict[str, str]:
     """Copy the seven tables from their Parquet extract into the lake with declared schemas.
 
-    Each table is read with its declared schema (a mismatching column fails
-    the read) in parallel file splits, and written whole: nothing is dropped,
-    added, changed or de-duplicated.
+    A declared column that the extract lacks is an error, and so is a value that
+    does not fit its declared type. Tables are read in parallel file splits and
+    written whole: nothing is dropped, added, changed or de-duplicated.
     """
+    for name in TABLES:
+        enforce_schema(wh.spark.read.parquet(table_path(wh.source_dir, name)), SCHEMAS[name])
     return {name: snapshot_table(wh.table(name), name, lake_dir) for name in TABLES}
 
 

@@ -425,9 +425,14 @@ def upsert_student_layout(spark: SparkSession, table: str, incoming: DataFrame,
     merged = merged.select(*STUDENT_KEY, "group_id", *all_values)
     staged_path = f"{target}/{version}"
     staged = f"{table}_{version}"
-    write_by_student(merged, staged_path, buckets, staged)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    register_student_table(spark, staged_path, all_values, buckets, table)
+    # Both sides may meet on the stored buckets instead of the full key.
+    with session_conf(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        write_by_student(merged, staged_path, buckets, staged)
+    added = [c for c in all_values if c not in existing_values]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` float' for c in added)})")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged_path}'")
+    spark.catalog.refreshTable(table)
     spark.sql(f"DROP TABLE IF EXISTS {staged}")
     return table
 

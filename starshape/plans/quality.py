@@ -45,7 +45,7 @@ def program_mismatch_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def students_without_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students with no grade fact at all, with their number of academic histories."""
     wh = Warehouse(spark, source_dir)
-    with_facts = wh.grade_facts.select("student_id")
+    with_facts = wh.grade_facts.select("student_id").distinct()
     lonely = wh.students.select("student_id", "name").join(with_facts, "student_id", "left_anti")
     histories = wh.academic_histories.groupBy("student_id").agg(F.count("*").alias("histories"))
     return (lonely.join(histories, "student_id", "left")
@@ -196,9 +196,11 @@ def quarantine_facts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def fact_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write failing facts to a quarantine table and return them as read back."""
+    """Write failing facts to a quarantine table, all others unchanged beside it, and return the failures as read back."""
     wh = Warehouse(spark, source_dir)
-    failures, _clean = quarantine_facts(wh)
-    path = f"{target or run_folder(spark, 'fact_quarantine')}/quarantine"
+    failures, clean = quarantine_facts(wh)
+    root = target or run_folder(spark, "fact_quarantine")
+    path = f"{root}/quarantine"
     failures.write.mode("overwrite").parquet(path)
+    clean.write.mode("overwrite").parquet(f"{root}/clean")
     return spark.read.parquet(path).select(*FACT_COLUMNS, "reason")

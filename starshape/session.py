@@ -10,7 +10,6 @@ in a local test session, do we create a private folder and register it.
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import uuid
 
@@ -64,13 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
-    checkpoint folder). If neither is set, creates a private folder, registers
-    it as the checkpoint folder and returns it.
+    checkpoint folder). If neither is set, a local session gets a private folder,
+    registered as its checkpoint folder; on a cluster that is an error, since
+    executors could not see such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="starshape-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -87,52 +89,56 @@ def cache_folder(spark: SparkSession, name: str, fingerprint: str) -> str:
     return f"{checkpoint_root(spark)}/starshape/cache/{name}-{fingerprint}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
+    """The plain path of a folder on this machine's disk."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark itself uses for ``path``, and the path in its form.
+
+    A path without a scheme belongs to the cluster's default file system.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its file system (local or Hadoop)."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it does not exist."""
+    fs, hadoop_path = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, length and modification time of every file at or below ``path``."""
+    fs, hadoop_path = _file_system(spark, path)
+    files, states = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        status = files.next()
+        states.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(states)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file that records a finished step."""
-    if is_local_path(path):
-        target = local_path(path)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(target, "w", encoding="utf-8") as handle:
-            handle.write(text)
-        return
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     stream = fs.create(hadoop_path, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a marker file, or None if it does not exist."""
-    if not path_exists(spark, path):
+    """The first line of a marker file, or None if it does not exist."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
         return None
-    if is_local_path(path):
-        with open(local_path(path), encoding="utf-8") as handle:
-            return handle.read()
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hadoop_path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hadoop_path), "UTF-8"))
     try:
         return reader.readLine() or ""
     finally:

@@ -9,13 +9,12 @@ into nulls.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starshape.session import is_local_path, local_path
+from starshape.session import file_states
 
 _B = T.LongType()
 _I = T.IntegerType()
@@ -125,27 +124,13 @@ class Warehouse:
         return self.table("study_programs")
 
     def fingerprint(self, names: tuple[str, ...] = TABLES) -> str:
-        """A short hash of the source files' paths, sizes and modification times.
+        """A short hash of every source file's path, size and modification time.
 
         Derived artifacts (stored layouts, exported collections) are cached
         under this fingerprint, so a changed source builds them afresh.
         """
         digest = hashlib.sha1()
         for name in names:
-            path = table_path(self.source_dir, name)
-            digest.update(path.encode())
-            if is_local_path(path):
-                target = local_path(path)
-                for root, _dirs, files in sorted(os.walk(target)) if os.path.isdir(target) else [("", [], [target])]:
-                    for file_name in sorted(files):
-                        full = os.path.join(root, file_name) if root else file_name
-                        stat = os.stat(full)
-                        digest.update(f"{full}:{stat.st_size}:{stat.st_mtime_ns}".encode())
-            else:
-                jvm = self.spark.sparkContext._jvm
-                hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-                fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-                status = fs.getFileStatus(hadoop_path)
-                summary = fs.getContentSummary(hadoop_path)
-                digest.update(f"{status.getModificationTime()}:{summary.getLength()}".encode())
+            for state in file_states(self.spark, table_path(self.source_dir, name)):
+                digest.update(state.encode())
         return digest.hexdigest()[:16]

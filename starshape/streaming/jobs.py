@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starshape.functions.columns import course_column_name, is_usable_grade, is_valid_grade, usable_grade
 from starshape.operators.star import K5
 from starshape.operators.wide import cells_map, widen
-from starshape.session import path_exists, read_marker, write_marker
+from starshape.session import folder_names, path_exists
 from starshape.sources.warehouse import SCHEMAS
 
 FACTS = "grade_facts"
@@ -205,9 +205,14 @@ def merge_student_updates(existing: DataFrame | None, updates: DataFrame,
     return joined.select(*keys, group, *cells)
 
 
-def _current_version(spark: SparkSession, output: str) -> str | None:
-    text = read_marker(spark, f"{output}/_CURRENT")
-    return text.strip() if text else None
+def _version(batch_id: int) -> str:
+    return f"v{batch_id:08d}"
+
+
+def _newest_version(spark: SparkSession, output: str, before: str = "w") -> str | None:
+    """The newest completely written version of the layout below ``before``."""
+    versions = [n for n in folder_names(spark, output) if n.startswith("v") and n < before]
+    return next((v for v in reversed(versions) if path_exists(spark, f"{output}/{v}/_SUCCESS")), None)
 
 
 def run_student_layout_stream(spark: SparkSession, stream_path: str, term_dates: DataFrame,
@@ -216,8 +221,11 @@ def run_student_layout_stream(spark: SparkSession, stream_path: str, term_dates:
                               max_files_per_trigger: int | None = None) -> None:
     """Upsert each micro-batch's updated cells into the stored student layout.
 
-    Each batch writes a new version of the layout (``v<batch id>``) and then
-    moves the ``_CURRENT`` pointer to it, so readers never see a partial merge.
+    Each batch merges into the newest complete version below its own number and
+    writes its own (``v<batch id>``). A version counts once Spark has marked it as
+    written in full, so readers never see a partial merge, and a batch that is
+    run again after a crash starts from the same version. Stored columns of
+    courses that left the catalog stay.
     """
     updates = student_cell_updates(read_fact_stream(spark, stream_path, max_files_per_trigger),
                                    term_dates, course_groups)
@@ -225,15 +233,13 @@ def run_student_layout_stream(spark: SparkSession, stream_path: str, term_dates:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        version = _current_version(session, output)
-        target = f"v{batch_id:08d}"
-        if version == target:
-            return
+        target = _version(batch_id)
+        version = _newest_version(session, output, before=target)
         existing = session.read.parquet(f"{output}/{version}") if version else None
-        merged = merge_student_updates(existing, batch, names)
+        stored = [c for c in existing.columns if c not in (*STUDENT_KEY, "group_id")] if existing else []
+        merged = merge_student_updates(existing, batch, list(dict.fromkeys([*stored, *names])))
         merged.repartition("student_id").sortWithinPartitions(*STUDENT_KEY) \
             .write.mode("overwrite").parquet(f"{output}/{target}")
-        write_marker(session, f"{output}/_CURRENT", target)
 
     _run(updates.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint))
@@ -242,7 +248,7 @@ def run_student_layout_stream(spark: SparkSession, stream_path: str, term_dates:
 def read_student_layout_stream(spark: SparkSession, output: str, value_columns: Sequence[str]) -> DataFrame:
     """The current stored student layout, cells folded into a map of the filled ones."""
     names = list(value_columns)
-    version = _current_version(spark, output)
+    version = _newest_version(spark, output)
     schema = ("student_id bigint, academic_history_id bigint, program_id bigint, year int, "
               "semester int, group_id bigint, cells map<string,float>")
     if version is None:
