@@ -1,14 +1,19 @@
 """Removing repeated passages: every byte covered by a string of fixed length that also starts earlier in the corpus.
 
-Repeats are found in two steps. Each text marks a few anchors, the places with
-the smallest hash in their neighbourhood; every string of the given length
-holds at least one, chosen by its content alone, so equal strings hold equal
-anchors. Only strings around an anchor that occurs again are then compared.
+The anchor of a string is the place in it with the smallest hash. It depends on
+the string alone, so equal strings have equal anchors. An anchor's window is
+the stretch of neighbouring strings that it is the anchor of. Of windows that are
+the same, all but the earliest are repeats as a whole, which their hashes tell.
+
+Different windows around the same anchor share some strings at most. They are
+dealt by anchor into blocks of bounded size, and each block is indexed by its
+Burrows-Wheeler transform. Extending all its intervals backwards by one
+byte at a time, shortest common prefix first, and stopping at the given
+length, leaves one interval for each different string.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +25,12 @@ from starshape.llm.tables import corpus_table, stored
 from starshape.llm.text_arrays import PrefixHash, text_pieces
 
 ANCHOR_BYTES = 32
+# Small enough for the processor's cache.
+PIECE_BYTES = 1 << 15
+BLOCK_WINDOWS, TASK_BLOCKS = 1024, 16
+BETWEEN_WINDOWS = b"\xff"  # never part of UTF-8
+HALF = np.uint64(32)
+PLACES = "doc_id long, first int, last int"
 
 
 def sliding(values: np.ndarray, width: int, best: Callable) -> np.ndarray:
@@ -35,57 +46,153 @@ def _anchors(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            for row, data, offsets in text_pieces(batch.column(1)):
+            ids = batch.column(0).to_numpy()
+            for row, data, offsets in text_pieces(batch.column(1), PIECE_BYTES):
+                if len(data) < length:
+                    continue
                 hashes = PrefixHash(data)
-                for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-                    if b - a < length:
-                        continue
-                    starts = np.arange(a, b - ANCHOR_BYTES + 1)
-                    own = hashes.of(starts, starts + ANCHOR_BYTES)
-                    least = np.pad(sliding(own, reach, np.minimum), reach - 1)
-                    at = np.flatnonzero(sliding(least, reach, np.maximum) == own)
-                    yield pa.RecordBatch.from_arrays([pa.array([ids[row + i]] * len(at), pa.int64()), pa.array(at, pa.int32()),
-                                                      pa.array(own[at].view(np.int64))], ["doc_id", "at", "anchor"])
+                own = hashes.of(slice(None, -ANCHOR_BYTES), slice(ANCHOR_BYTES, None))
+                # Half a hash, then the place: the least of these in a string tells where its anchor is.
+                places = np.arange(len(own), dtype=np.uint64)
+                anchor = sliding(own >> HALF << HALF | places, reach, np.minimum) << HALF >> HALF
+                starts = np.arange(len(anchor))
+                text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
+                whole = starts + length <= offsets[text + 1]
+                starts, text, anchor = starts[whole], text[whole], anchor[whole].astype(np.int64)
+                if not len(starts):
+                    continue
+                breaks = np.flatnonzero(np.diff(anchor) | np.diff(text)) + 1
+                first, last = np.append(0, breaks), np.append(breaks, len(starts)) - 1
+                at, text, first, last = anchor[first], text[first], starts[first], starts[last]
+                # Where the anchor stands in its window is part of what windows share.
+                window = hashes.of(first, last + length) + (at - first).astype(np.uint64)
+                begin = offsets[text]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row + text]), pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32)),
+                     pa.array(own[at].view(np.int64)), pa.array(window.view(np.int64))], ["doc_id", "first", "last", "anchor", "window"])
     return run
 
 
-def _strings(length: int):
+def _windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, anchors = batch.column("doc_id").to_pylist(), batch.column("anchors")
-            for row, data, offsets in text_pieces(batch.column("text")):
-                hashes = PrefixHash(data)
-                for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-                    near = np.zeros(b - a + 1, np.int32)
-                    at = anchors[row + i].values.to_numpy()
-                    np.add.at(near, np.maximum(at - (length - ANCHOR_BYTES), 0), 1)
-                    np.add.at(near, at + 1, -1)
-                    starts = np.flatnonzero(np.cumsum(near)[:max(0, b - a - length + 1)] > 0)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([ids[row + i]] * len(starts), pa.int64()), pa.array(starts, pa.int32()),
-                         pa.array(hashes.of(a + starts, a + starts + length).view(np.int64))], ["doc_id", "start", "string"])
+            for doc_id, text, spots in zip(*(batch.column(c) for c in ("doc_id", "text", "spots")), strict=True):
+                data, spots = text.as_py().encode(), spots.values
+                first, last, anchor = (spots.field(c) for c in ("first", "last", "anchor"))
+                cut = [data[a:b + length] for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(cut), pa.int64()), first, anchor, pa.array(cut, pa.binary())],
+                                                 ["doc_id", "first", "anchor", "data"])
+    return run
+
+
+def sorted_rotations(data: np.ndarray, depth: int) -> np.ndarray:
+    """Where the rotations of ``data`` start, sorted by their first ``depth`` bytes or more."""
+    key = np.zeros(len(data), np.uint64)
+    for k in range(8):
+        key = key << np.uint64(8) | np.roll(data, -k)
+    width = 8
+    while True:
+        order = np.argsort(key)
+        if width >= depth:
+            return order
+        rank = np.zeros(len(data), np.uint64)
+        rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
+        key, width = rank << np.uint64(32) | np.roll(rank, -width), width * 2
+
+
+def string_classes(data: np.ndarray, length: int) -> np.ndarray:
+    """A number for every place of ``data``, the same where the next ``length`` bytes are the same.
+
+    ``edge`` marks where intervals of the sorted rotations begin. All rotations of an
+    interval share a prefix; put behind the byte before them, they form the
+    intervals of prefixes that are longer by one.
+    """
+    order = sorted_rotations(data, length)
+    transform = data[order - 1]
+    behind = np.argsort(transform, kind="stable")
+    new_byte = np.append(True, np.diff(transform[behind]) != 0)
+    edge = np.zeros(len(data), bool)
+    intervals = 0
+    for _ in range(length):
+        interval = np.cumsum(edge, dtype=np.int32)[behind]
+        edge = new_byte.copy()
+        edge[1:] |= interval[1:] != interval[:-1]
+        before, intervals = intervals, int(np.count_nonzero(edge))
+        if intervals == before:
+            break
+    classes = np.empty(len(data), np.int32)
+    classes[order] = np.cumsum(edge)
+    return classes
+
+
+def _later_strings(length: int):
+    def run(block: pa.Table) -> pa.Table:
+        windows = block.column("data").to_pylist()
+        sizes = np.array([len(w) for w in windows])
+        strings = sizes - length + 1
+        classes = string_classes(np.frombuffer(BETWEEN_WINDOWS.join([*windows, b""]), np.uint8), length)
+        window = np.repeat(np.arange(len(windows)), strings)
+        inside = np.arange(len(window)) - np.repeat(np.cumsum(strings) - strings, strings)
+        string = classes[(np.cumsum(sizes + 1) - sizes - 1)[window] + inside]
+        doc, start = block.column("doc_id").to_numpy()[window], block.column("first").to_numpy()[window] + inside
+        order = np.lexsort((start, doc, string))
+        string, doc, start = string[order], doc[order], start[order]
+        heads = np.flatnonzero(np.append(True, np.diff(string) != 0))
+        earliest = np.repeat(heads, np.diff(np.append(heads, len(string))))
+        later = (doc != doc[earliest]) | (start != start[earliest])
+        doc, start = doc[later], start[later]
+        order = np.lexsort((start, doc))
+        doc, start = doc[order], start[order]
+        # One row for each run of neighbouring starts.
+        breaks = np.flatnonzero((np.diff(doc) != 0) | (np.diff(start) > 1)) + 1
+        first, last = np.append(0, breaks)[:len(doc)], np.append(breaks, len(doc))[:len(doc)] - 1
+        return pa.table({"doc_id": doc[first], "first": start[first].astype(np.int32), "last": start[last].astype(np.int32)})
     return run
 
 
+def shared_strings(windows: DataFrame, length: int, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """Runs of starts (``doc_id``, ``first``, ``last``) of strings in ``windows`` that another window has earlier.
+
+    Anchors with more windows than a block holds have their strings compared one by one, by hash,
+    so no block outgrows a task.
+    """
+    blocks = -(-windows.count() // block_windows) or 1
+    crowded = stored(windows.groupBy("anchor").count().where(F.col("count") > block_windows).select("anchor"), "crowded-anchors")
+    # Partitions by number of blocks: by size, small tables would be indexed in a single task.
+    indexed = (windows.join(crowded, "anchor", "left_anti").withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
+               .repartition(-(-blocks // TASK_BLOCKS), "block").groupBy("block").applyInArrow(_later_strings(length), PLACES))
+    if crowded.isEmpty():
+        return indexed
+    each = windows.join(crowded, "anchor", "left_semi").select(
+        "doc_id", "first", "data", F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("at"))
+    string = F.substring("data", F.col("at") + 1, F.lit(length))
+    strings = stored(each.select("doc_id", (F.col("first") + F.col("at")).alias("first"), F.xxhash64(string).alias("one"),
+                                 F.xxhash64(F.lit(1), string).alias("two")), "crowded-strings")
+    place = F.struct("doc_id", "first")
+    earliest = strings.groupBy("one", "two").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest")
+    later = strings.join(earliest, ["one", "two"]).where(place > F.col("earliest"))
+    return indexed.unionByName(later.select("doc_id", "first", F.col("first").alias("last")))
+
+
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, starts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "starts")), strict=True):
-                data = np.frombuffer((text or "").encode(), np.uint8)
+            for doc_id, text, repeats in zip(*(batch.column(c) for c in ("doc_id", "text", "repeats")), strict=True):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int32)
-                np.add.at(edges, np.array(starts or [], np.int64), 1)
-                np.add.at(edges, np.array(starts or [], np.int64) + length, -1)
+                if repeats.is_valid:
+                    np.add.at(edges, repeats.values.field("first").to_numpy(), 1)
+                    np.add.at(edges, repeats.values.field("last").to_numpy() + length, -1)
                 gone = np.cumsum(edges)[:len(data)] > 0
                 spans = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
-                out.append((doc_id, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
+                out.append((doc_id.as_py(), len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [()] * 5, (
                 pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
 
-def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 100, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes (``kept``) of every text.
 
     Texts are UTF-8 bytes, null counts as empty, and strings do not cross texts.
@@ -96,16 +203,22 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     whole. A cut may fall inside a character, so ``kept`` is binary. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    named = texts.where("doc_id IS NOT NULL")
-    anchors = stored(named.mapInArrow(_anchors(length), "doc_id long, at int, anchor long"), "anchors")
-    again = stored(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
-    marked = anchors.join(again, "anchor").groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
-    strings = stored(named.join(marked, "doc_id").mapInArrow(_strings(length), "doc_id long, start int, string long"), "strings")
-    first = stored(strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("string", "first"), "first-strings")
-    later = strings.join(first, "string").where(F.struct("doc_id", "start") > F.col("first"))
-    starts = stored(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeats")
-    return texts.join(starts, "doc_id", "left").mapInArrow(
+    named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    anchors = stored(named.mapInArrow(_anchors(length), PLACES + ", anchor long, window long"), "anchors")
+    again = stored(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("window") < F.max("window")).alias("differ"))
+                   .where("n > 1").select("anchor", "differ"), "repeated-anchors")
+    known = stored(anchors.join(again, "anchor"), "repeated-windows")
+    place = F.struct("doc_id", "first", "last")
+    earliest = stored(known.groupBy("anchor", "window", "differ").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")),
+                      "earliest-windows")
+    copies = (known.join(earliest.where("n > 1").select("anchor", "window", "earliest"), ["anchor", "window"])
+              .where(place > F.col("earliest")).select("doc_id", "first", "last"))
+    spots = earliest.where("differ").select("earliest.*", "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last", "anchor")).alias("spots"))
+    windows = stored(named.join(spots, "doc_id").mapInArrow(_windows(length), "doc_id long, first int, anchor long, data binary"), "windows")
+    repeats = stored(copies.unionByName(shared_strings(windows, length, block_windows)).groupBy("doc_id")
+                     .agg(F.collect_list(F.struct("first", "last")).alias("repeats")), "repeats")
+    return texts.join(repeats, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

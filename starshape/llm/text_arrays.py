@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    return _powers(base, 1 << n.bit_length())[:n]
+
+
 class PrefixHash:
     """Polynomial hashes of any stretch of a byte array, from one running sum."""
 

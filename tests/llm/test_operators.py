@@ -88,8 +88,19 @@ def test_repeated_passages_match_a_scan(docs):
             gone.update(range(at, at + 100) if string in seen else ())
             seen.add(string)
         want[i] = (len(data), len(gone), bytes(b for k, b in enumerate(data) if k not in gone))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeated_passages.cut_repeats(docs).collect()}
-    assert got == want
+    # Blocks of two windows send most strings the way of crowded anchors.
+    for block_windows in (1024, 2):
+        cut = repeated_passages.cut_repeats(docs, block_windows=block_windows)
+        assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in cut.collect()} == want
+
+
+def test_string_classes_tell_equal_strings():
+    data = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
+    twice = np.concatenate([data[:900], data]).tobytes()
+    for length in (1, 5, 9, 40):
+        strings = [(twice * 2)[i:i + length] for i in range(len(twice))]
+        classes = repeated_passages.string_classes(np.frombuffer(twice, np.uint8), length).tolist()
+        assert len(set(zip(strings, classes, strict=True))) == len(set(strings)) == len(set(classes))
 
 
 def test_shards_are_even_and_gapless(docs):
