@@ -29,6 +29,7 @@ from starshape.llm.tables import corpus_table, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT, CLOSING_ID = "<|endoftext|>", 0
 BLOCK_PIECES, ISLANDS, EPOCHS, GENERATIONS = 4096, 3, 4, 20
+TASK_ISLANDS = 2  # an island is much work on few bytes, so tasks are not dealt by size
 
 Groups = list[list[int]]
 
@@ -159,7 +160,7 @@ def solve_blocks(pieces: DataFrame, room: int) -> DataFrame:
     start = lengths.select("block", islands, "lengths", F.array().cast("array<array<int>>").alias("elites"))
     solved: DataFrame | None = None
     for epoch in range(EPOCHS):
-        found = stored(start.repartition("block", "island").mapInArrow(
+        found = stored(start.repartition(-(-blocks * ISLANDS // TASK_ISLANDS), "block", "island").mapInArrow(
             _epoch(room, epoch), "block long, island int, groups array<int>, n int, done boolean"), "packing-epoch")
         best = found.groupBy("block").agg(F.min_by("groups", F.struct("n", "island")).alias("groups"), F.max("done").alias("done"))
         ended = best if epoch == EPOCHS - 1 else best.where("done")
