@@ -4,32 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(df: DataFrame, **conditions: object) -> DataFrame:
-    """Rows whose columns equal the given values; a list or tuple means any of them.
-
-    Plain equality and ``IN`` predicates, which reach the Parquet scan as
-    pushed filters and, on a partition column, as partition filters.
-    """
+def _matches(conditions: dict[str, object]) -> Column:
     cond = F.lit(True)
     for name, value in conditions.items():
         if isinstance(value, (list, tuple, set, frozenset)):
             cond = cond & F.col(name).isin(list(value))
         else:
             cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
+    return cond
+
+
+def lookup(df: DataFrame, **conditions: object) -> DataFrame:
+    """Rows whose columns equal the given values; a list or tuple means any of them.
+
+    Plain equality and ``IN`` predicates, which reach the Parquet scan as
+    pushed filters and, on a partition column, as partition filters.
+    """
+    return df.where(_matches(conditions))
 
 
 def labelled_matches(df: DataFrame, filters: Iterable[tuple[str, dict]], label: str = "query") -> DataFrame:
-    """Union of several filters over one input, each row tagged with its filter's label.
+    """Rows that match any of several filters, tagged with the filter's label, from one scan.
 
     A row matching two filters appears once per label.
     """
-    parts = [lookup(df, **conds).select(F.lit(name).alias(label), *df.columns) for name, conds in filters]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    labels = F.array_compact(F.array(*(F.when(_matches(conds), F.lit(name)) for name, conds in filters)))
+    return df.select(F.explode(labels).alias(label), *df.columns)

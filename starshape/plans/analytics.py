@@ -298,12 +298,18 @@ CREDIT_COLUMNS = ("mandatory_disciplinary_credits", "mandatory_fundamental_credi
 
 
 def history_credit_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per history: passed courses and credits against the credits its program requires."""
+    """Per history: passed courses and credits against the credits its program requires.
+
+    Any passing fact passes a course, also one whose group is not known. The
+    credits are the largest of the groups the history took the course in, 0 if unknown.
+    """
     wh = Warehouse(spark, source_dir)
-    passed = wh.grade_facts.where(F.col("approved") == 1).select(
-        "academic_history_id", "course_id", "group_id")
-    passed = (join_course_groups(passed, wh.course_groups, ["credits"])
-              .groupBy("academic_history_id", "course_id").agg(F.max("credits").alias("credits"))
+    credits = wh.course_groups.select("course_id", "group_id", "credits")
+    passed = (wh.grade_facts.select("academic_history_id", "course_id", "group_id", "approved")
+              .join(credits, ["course_id", "group_id"], "left")
+              .groupBy("academic_history_id", "course_id")
+              .agg(F.max("credits").alias("credits"), F.max(F.col("approved") == 1).alias("passed"))
+              .where("passed")
               .groupBy("academic_history_id")
               .agg(F.count("*").alias("passed_courses"), F.sum("credits").alias("passed_credits")))
     required = wh.study_programs.select(

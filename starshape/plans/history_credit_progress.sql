@@ -1,8 +1,8 @@
 -- history_credit_progress: reference result in DuckDB SQL over the warehouse tables.
 WITH passed AS (
   SELECT f.academic_history_id, f.course_id, max(cg.credits) AS credits
-  FROM grade_facts f JOIN course_groups cg ON cg.course_id = f.course_id AND cg.group_id = f.group_id
-  WHERE f.approved = 1 GROUP BY f.academic_history_id, f.course_id),
+  FROM grade_facts f LEFT JOIN course_groups cg ON cg.course_id = f.course_id AND cg.group_id = f.group_id
+  GROUP BY f.academic_history_id, f.course_id HAVING bool_or(f.approved = 1)),
 per AS (SELECT academic_history_id, count(*) AS passed_courses, sum(credits) AS passed_credits
         FROM passed GROUP BY academic_history_id),
 req AS (SELECT program_id, coalesce(mandatory_disciplinary_credits, 0) + coalesce(mandatory_fundamental_credits, 0)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshape.functions.columns import GRADE_MAX, GRADE_MIN, PASS_MARK, is_usable_grade
+from starshape.operators.facts import current_facts
+from starshape.session import run_folder
 from starshape.sources.warehouse import Warehouse
 
 SCORING_FROM_DATE_ID = 20230101
@@ -62,9 +64,16 @@ def grade_prediction_model(spark: SparkSession, source_dir: str,
                     predicted.alias("predicted_grade")))
 
 
+def _written(features: DataFrame, name: str) -> DataFrame:
+    """Keep features in the shared folder, so that scaling, fitting and scoring don't each derive them from all facts."""
+    path = run_folder(features.sparkSession, name)
+    features.write.parquet(path)
+    return features.sparkSession.read.schema(features.schema).parquet(path)
+
+
 def history_features(wh: Warehouse) -> DataFrame:
     """Per academic history: activity and performance features from its facts."""
-    facts = wh.grade_facts.select("academic_history_id", "course_id", "grade_date_id", "grade", "approved")
+    facts = current_facts(wh.grade_facts, ["academic_history_id", "course_id", "grade_date_id", "grade", "approved"])
     g = F.when(is_usable_grade("grade"), F.col("grade"))
     per_history = facts.groupBy("academic_history_id").agg(
         F.count("*").alias("facts"),
@@ -101,7 +110,7 @@ def withdrawal_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     open (no end date, not finished) are scored with the withdrawal probability.
     """
     wh = Warehouse(spark, source_dir)
-    features = history_features(wh)
+    features = _written(history_features(wh), "history-features")
     labelled = (features.where(F.col("status_key").isin("withdrawn", "graduated"))
                 .withColumn("label", (F.col("status_key") == "withdrawn").cast("double")))
     finished = F.coalesce(F.col("status_key").isin("withdrawn", "graduated"), F.lit(False))
@@ -120,7 +129,7 @@ CLUSTER_FEATURES = ("avg_grade", "grade_spread", "pass_share", "courses")
 
 def student_profiles(wh: Warehouse) -> DataFrame:
     """Per student with usable grades: mean, spread, pass share and number of courses."""
-    facts = wh.grade_facts.where(is_usable_grade("grade")).select("student_id", "course_id", "grade")
+    facts = current_facts(wh.grade_facts, ["student_id", "course_id", "grade"]).where(is_usable_grade("grade"))
     return (facts.groupBy("student_id")
             .agg(F.avg("grade").alias("avg_grade"),
                  F.coalesce(F.stddev_pop("grade"), F.lit(0.0)).alias("grade_spread"),
@@ -131,7 +140,7 @@ def student_profiles(wh: Warehouse) -> DataFrame:
 def student_grade_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster students by grade profile with k-means on standardized features."""
     wh = Warehouse(spark, source_dir)
-    profiles = student_profiles(wh)
+    profiles = _written(student_profiles(wh), "student-profiles")
     assembler = VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

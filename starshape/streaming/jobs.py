@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshape.functions.columns import course_column_name, is_usable_grade, is_valid_grade, usable_grade
@@ -42,8 +42,17 @@ def _dates(term_dates: DataFrame) -> DataFrame:
     return term_dates.select(F.col("date_id").alias("grade_date_id"), "year", "semester", "full_date")
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _run(spark: SparkSession, writer) -> None:
+    """Process what has arrived. State lives in RocksDB, on disk, so it may outgrow the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -77,7 +86,7 @@ def run_term_course_averages(spark: SparkSession, stream_path: str, term_dates:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
 
-    _run(aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
+    _run(spark, aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
 
 
@@ -112,7 +121,7 @@ def run_fact_dedup(spark: SparkSession, stream_path: str, checkpoint: str, outpu
     canonical = stream.withColumn(
         "grade", F.when(F.isnan("grade"), F.lit(float("nan"))).otherwise(F.col("grade")))
     distinct = canonical.dropDuplicates(list(FACT_COLUMNS))
-    _run(distinct.writeStream.outputMode("append").format("parquet")
+    _run(spark, distinct.writeStream.outputMode("append").format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint))
 
 
@@ -126,37 +135,54 @@ def read_fact_dedup(spark: SparkSession, output: str) -> DataFrame:
 # Weekly grade counts closed by a lateness watermark
 # ---------------------------------------------------------------------------
 
-def weekly_counts(stream: DataFrame, term_dates: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Grades per course and grade week; a week closes once the watermark passes its end.
+def weekly_counts(stream: DataFrame, term_dates: DataFrame, lateness: str) -> DataFrame:
+    """Grades per course and week, Monday to Sunday; ``latest`` is the last grade date counted.
 
-    Event time is the grade's calendar date. Facts older than the watermark
-    when they arrive are dropped; closed weeks are emitted once, in append mode.
+    Event time is midnight UTC of the grade's calendar date, whatever the
+    session's time zone. Facts of weeks that the watermark has passed are dropped.
     """
     facts = stream.select("course_id", "grade_date_id", "grade").join(
         _dates(term_dates), "grade_date_id", "inner")
-    timed = facts.withColumn("event_time", F.col("full_date").cast("timestamp"))
+    timed = facts.withColumn("event_time", F.timestamp_seconds(F.unix_date("full_date").cast("bigint") * 86400))
+    # Day 0 of the epoch is a Thursday, day 4 a Monday.
     counted = (timed.withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", "7 days").alias("week"), "course_id")
+               .groupBy(F.window("event_time", "7 days", startTime="4 days").alias("week"), "course_id")
                .agg(F.count("*").alias("grades"),
-                    F.count(F.when(is_usable_grade("grade"), 1)).alias("graded")))
-    return counted.select(F.col("week.start").cast("date").alias("week_start"),
-                          F.col("week.end").cast("date").alias("week_end"),
-                          "course_id", "grades", "graded")
+                    F.count(F.when(is_usable_grade("grade"), 1)).alias("graded"),
+                    F.max("full_date").alias("latest")))
+
+    def utc_date(time: str) -> Column:
+        return F.date_from_unix_date((F.unix_seconds(time) / 86400).cast("int"))
+
+    return counted.select(utc_date("week.start").alias("week_start"), utc_date("week.end").alias("week_end"),
+                          "course_id", "grades", "graded", "latest")
 
 
 def run_weekly_counts(spark: SparkSession, stream_path: str, term_dates: DataFrame, checkpoint: str,
-                      output: str, lateness: str = "30 days",
+                      output: str, lateness_days: int = 30,
                       max_files_per_trigger: int | None = None) -> None:
-    counts = weekly_counts(read_fact_stream(spark, stream_path, max_files_per_trigger), term_dates, lateness)
-    _run(counts.writeStream.outputMode("append").format("parquet")
-         .option("path", output).option("checkpointLocation", checkpoint))
+    """Update the weekly counts from newly arrived facts; each batch's changed weeks are written under its id."""
+    counts = weekly_counts(read_fact_stream(spark, stream_path, max_files_per_trigger), term_dates,
+                           f"{lateness_days} days")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-def read_weekly_counts(spark: SparkSession, output: str) -> DataFrame:
-    schema = "week_start date, week_end date, course_id bigint, grades bigint, graded bigint"
-    if not path_exists(spark, f"{output}/_spark_metadata"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(output)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint))
+
+
+def read_weekly_counts(spark: SparkSession, output: str, lateness_days: int = 30) -> DataFrame:
+    """The current count of every week; ``closed`` weeks end before the watermark and change no more."""
+    schema = ("week_start date, week_end date, course_id bigint, grades bigint, graded bigint, "
+              "latest date, batch_id bigint")
+    updates = (spark.read.schema(schema).parquet(output) if path_exists(spark, output)
+               else spark.createDataFrame([], schema))
+    weeks = updates.groupBy("week_start", "week_end", "course_id").agg(
+        F.max_by(F.struct("grades", "graded"), "batch_id").alias("_v"))
+    watermark = updates.agg(F.date_sub(F.max("latest"), lateness_days)).first()[0]
+    return weeks.select("week_start", "week_end", "course_id", "_v.grades", "_v.graded",
+                        (F.col("week_end") <= F.lit(watermark)).alias("closed"))
 
 
 # ---------------------------------------------------------------------------
@@ -241,7 +267,7 @@ def run_student_layout_stream(spark: SparkSession, stream_path: str, term_dates:
         merged.repartition("student_id").sortWithinPartitions(*STUDENT_KEY) \
             .write.mode("overwrite").parquet(f"{output}/{target}")
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(upsert)
+    _run(spark, updates.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", checkpoint))
 
 

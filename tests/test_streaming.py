@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 from starshape.operators.wide import catalog_courses
 from starshape.plans.reference_sql import reference_sql
-from starshape.sources.warehouse import Warehouse, table_path
+from starshape.sources.warehouse import SCHEMAS, Warehouse, table_path
 from starshape.streaming import jobs
+from tests.builders import fact, write_warehouse
 from tests.reference import compare, duckdb_connection
 
 
@@ -86,3 +88,27 @@ def test_stream_load_matches_latest_grade_per_cell(spark, sf001):
     message = compare(result, con, sql)
     assert message is None, message
     assert table_path(sf001, "grade_facts")
+
+
+def test_weekly_counts_close_weeks_and_drop_late_rows(spark):
+    """Made-up facts in three arrivals; 2021-03-01 is a Monday."""
+    day = dt.date
+    arrivals = [
+        [fact(date=20210301), fact(date=20210307, grade=None), fact(date=20210308), fact(date=20210601)],
+        [fact(date=20210302), fact(date=20210602), fact(date=20210531, course=2)],  # the first comes too late
+        [fact(date=20210606)],
+    ]
+    want = {(day(2021, 3, 1), day(2021, 3, 8), 1, 2, 1, True), (day(2021, 3, 8), day(2021, 3, 15), 1, 1, 1, True),
+            (day(2021, 5, 31), day(2021, 6, 7), 1, 3, 3, False), (day(2021, 5, 31), day(2021, 6, 7), 2, 1, 1, False)}
+    dates = Warehouse(spark, write_warehouse(spark, {})).term_dates
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Bogota"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            root = tempfile.mkdtemp(prefix="starshape-weeks-")
+            for rows in arrivals:  # every arrival restarts the job
+                spark.createDataFrame(rows, SCHEMAS["grade_facts"]).coalesce(1).write.mode("append").parquet(f"{root}/stream")
+                jobs.run_weekly_counts(spark, f"{root}/stream", dates, f"{root}/cp", f"{root}/out")
+            assert {tuple(r) for r in jobs.read_weekly_counts(spark, f"{root}/out").collect()} == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
