@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starshape.plans import analytics, baskets, documents, extracts, layouts, quality, workloads
+from starshape.plans import analytics, baskets, documents, extracts, layouts, progress, quality, workloads
 from starshape.plans.reference_sql import reference_sql
 from tests.reference import compare, duckdb_connection
 
@@ -26,6 +26,8 @@ JOBS = {
     "professor_course_load": analytics.professor_course_load,
     "history_credit_progress": analytics.history_credit_progress,
     "course_coenrollment_pairs": baskets.course_coenrollment_pairs,
+    "cohort_retention": progress.cohort_retention,
+    "course_preparation_effects": progress.course_preparation_effects,
     "grades_denormalized": documents.grades_denormalized,
     "flat_grade_documents": documents.flat_grade_documents,
     "student_documents": documents.student_documents,
