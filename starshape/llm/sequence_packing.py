@@ -70,12 +70,17 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str, longest: int = 2048) -> D
         _pieces(ranks_path, longest), "doc_id long, piece int, start long, length long, ids binary")
 
 
-def best_fit(pieces: list[int], lengths: np.ndarray, room: int, groups: Groups) -> Groups:
+def group_tokens(groups: Groups, lengths: list[int]) -> list[int]:
+    """The tokens in each group."""
+    return [sum([lengths[p] for p in g]) for g in groups]
+
+
+def best_fit(pieces: list[int], lengths: list[int], room: int, groups: Groups) -> Groups:
     """Add ``pieces``, longest first, each to the fullest group that has room for it."""
     groups = [list(g) for g in groups]
-    free = sorted((room - int(lengths[g].sum()), i) for i, g in enumerate(groups))
-    for p in sorted(pieces, key=lambda p: -lengths[p]):
-        need = int(lengths[p])
+    free = sorted((room - tokens, i) for i, tokens in enumerate(group_tokens(groups, lengths)))
+    for p in sorted(pieces, key=lengths.__getitem__, reverse=True):
+        need = lengths[p]
         at = bisect_left(free, (need, -1))
         if at < len(free):
             left, i = free.pop(at)
@@ -87,30 +92,30 @@ def best_fit(pieces: list[int], lengths: np.ndarray, room: int, groups: Groups)
     return groups
 
 
-def quality(groups: Groups, lengths: np.ndarray, room: int) -> tuple[int, float]:
+def quality(groups: Groups, lengths: list[int], room: int) -> tuple[int, float]:
     """Fewer groups are better, then fuller ones."""
-    fill = np.array([lengths[g].sum() for g in groups]) / room
+    fill = np.array(group_tokens(groups, lengths)) / room
     return -len(groups), float((fill ** 2).sum())
 
 
-def cross(one: Groups, other: Groups, lengths: np.ndarray, room: int, random: np.random.Generator) -> Groups:
+def cross(one: Groups, other: Groups, lengths: list[int], room: int, random: np.random.Generator) -> Groups:
     """A child of ``one`` with some of the best-filled groups of ``other``."""
-    fill = np.array([lengths[g].sum() for g in other]) + random.random(len(other)) * room * 0.02
+    fill = np.array(group_tokens(other, lengths)) + random.random(len(other)) * room * 0.02
     injected = [other[i] for i in np.argsort(-fill)[:max(1, int(len(other) * random.uniform(0.2, 0.6)))]]
     taken = {p for g in injected for p in g}
     whole = [g for g in one if taken.isdisjoint(g)]
     displaced = [p for g in one if not taken.isdisjoint(g) for p in g if p not in taken]
     # The emptiest groups are opened as well, or nothing could ever close them.
-    whole.sort(key=lambda g: -lengths[g].sum())
+    whole = [whole[i] for i in np.argsort(-np.array(group_tokens(whole, lengths), np.int64), kind="stable")]
     opened = whole[len(whole) - len(whole) // 20 - 1:] if whole else []
     kept = whole[:len(whole) - len(opened)]
     return best_fit(displaced + [p for g in opened for p in g], lengths, room, injected + kept)
 
 
-def evolve(lengths: np.ndarray, room: int, elites: list[Groups], seed: int) -> Groups:
+def evolve(lengths: list[int], room: int, elites: list[Groups], seed: int) -> Groups:
     """One epoch of an island: the best solution found from ``elites`` and new ones."""
     random = np.random.default_rng(seed)
-    fewest = -(-int(lengths.sum()) // room)
+    fewest = -(-sum(lengths) // room)
     pool = list(elites)
     while len(pool) < 6:
         first = random.permutation(len(lengths))[:len(lengths) // 4 * len(pool) // 6].tolist()
@@ -132,7 +137,7 @@ def _epoch(room: int, epoch: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                lengths = np.array(row["lengths"], np.int64)
+                lengths = row["lengths"]
                 elites = []
                 for groups in row["elites"]:
                     numbers = np.array(groups)
@@ -144,7 +149,7 @@ def _epoch(room: int, epoch: int):
                     groups[g] = i
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]], pa.int64()), pa.array([row["island"]], pa.int32()), pa.array([groups], pa.list_(pa.int32())),
-                     pa.array([len(best)], pa.int32()), pa.array([len(best) * room - int(lengths.sum()) < room])],
+                     pa.array([len(best)], pa.int32()), pa.array([len(best) * room - sum(lengths) < room])],
                     ["block", "island", "groups", "n", "done"])
     return run
 
