@@ -1,70 +1,26 @@
 """Course co-enrolment: which courses students take together in one term.
 
-Pair counts are a Gram matrix of the basket-by-course indicator matrix. Each
-task multiplies its own baskets' indicator block with numpy and emits at most
-one row per course pair it saw, so the rows sent to the shuffle are bounded by
-the number of course pairs per task, never by the number of pairs inside the
-baskets. A final aggregate sums the partial counts.
+Each student's term gives its pairs of courses, and map-side combining leaves at
+most one row per course pair and task for the shuffle, so its size follows the
+catalog and not the number of pairs.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
 
 from starshape.operators.star import join_term_dates
 from starshape.sources.warehouse import Warehouse
 
-PAIR_SCHEMA = "course_a bigint, course_b bigint, students bigint"
-
-# Ship this module's functions with the tasks, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _chunk_pair_counts(baskets: list, totals: dict[tuple[int, int], int]) -> None:
-    lengths = np.fromiter((len(b) for b in baskets), dtype=np.int64, count=len(baskets))
-    if lengths.sum() == 0:
-        return
-    flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in baskets if len(b)])
-    universe, index = np.unique(flat, return_inverse=True)
-    rows = np.repeat(np.arange(len(baskets)), lengths)
-    indicator = np.zeros((len(baskets), len(universe)), dtype=np.int32)
-    indicator[rows, index] = 1
-    gram = indicator.T @ indicator
-    a, b = np.nonzero(np.triu(gram, k=1))
-    for i, j in zip(a.tolist(), b.tolist()):
-        key = (int(universe[i]), int(universe[j]))
-        totals[key] = totals.get(key, 0) + int(gram[i, j])
-
-
-def _pair_counts(batches: Iterator[pd.DataFrame], chunk: int = 2000) -> Iterator[pd.DataFrame]:
-    """Partial pair counts of one task's baskets, in chunks that bound the indicator block."""
-    totals: dict[tuple[int, int], int] = {}
-    for batch in batches:
-        baskets = batch["courses"].tolist()
-        for start in range(0, len(baskets), chunk):
-            _chunk_pair_counts(baskets[start:start + chunk], totals)
-    if totals:
-        keys = list(totals)
-        yield pd.DataFrame({"course_a": [k[0] for k in keys], "course_b": [k[1] for k in keys],
-                            "students": list(totals.values())})
-
 
 def coenrollment_counts(facts: DataFrame, term_dates: DataFrame) -> DataFrame:
     """For every pair of distinct courses a < b: distinct (student, year, semester) taking both."""
     baskets = (join_term_dates(facts.select("student_id", "course_id", "grade_date_id"), term_dates)
-               .groupBy("student_id", "year", "semester")
-               .agg(F.array_sort(F.collect_set("course_id")).alias("courses")))
-    partial = baskets.select("courses").mapInPandas(_pair_counts, PAIR_SCHEMA)
-    return partial.groupBy("course_a", "course_b").agg(F.sum("students").cast("bigint").alias("students"))
+               .groupBy("student_id", "year", "semester").agg(F.collect_set("course_id").alias("courses")))
+    return (baskets.select("courses", F.explode("courses").alias("course_a"))
+            .select("course_a", F.explode(F.filter("courses", lambda c: c > F.col("course_a"))).alias("course_b"))
+            .groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("students")))
 
 
 def course_coenrollment_pairs(spark: SparkSession, source_dir: str, top: int = 100) -> DataFrame:
