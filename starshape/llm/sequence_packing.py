@@ -50,7 +50,7 @@ def _pieces(ranks_path: str, longest: int):
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), CLOSING_ID], "<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), CLOSING_ID).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % longest + 1, len(ids) + 1, longest)]
                 out += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
