@@ -1,13 +1,17 @@
-"""License scan: exact phrases, and an exact containment join of text lines with license notices.
-
-Each notice and each line is a set of words. A line carries a notice when it
-holds at least ``containment`` of the notice's words. To find every such pair
-without comparing all of them, the words of the notices are ordered by how many
-lines of the corpus hold them, rarest first. A notice of n words that needs m
-of them must share one of its n - m + 1 rarest (prefix filter) with a line that
-has at least m of the notice words (length filter), and what follows the shared
-word on both sides must still suffice (positional filter). Survivors are
-checked on their full sets.
+"""License scan: exact phrases, and an exact containment join of texts with license notices.
+
+A text carries a notice when some stretch of it holds at least ``containment``
+of the notice's words. Stretches run across line breaks, since notices wrap, and
+have twice as many words as the longest notice, so words scattered over a long
+text do not add up to one.
+
+Texts are cut into overlapping windows, so that every stretch lies whole in one.
+To find all matches without comparing every window with every notice, the words
+of the notices are ordered by how many windows of the corpus hold them, rarest
+first. A notice of n words that needs m of them must share one of its n - m + 1
+rarest (prefix filter) with a window that has at least m of the notice words
+(length filter), and what follows the shared word on both sides must still
+suffice (positional filter). Survivors are checked stretch by stretch.
 """
 
 from __future__ import annotations
@@ -61,42 +65,60 @@ def _phrase_places(words: Column, phrase: str) -> Column:
     return F.when(F.contains(words, F.lit(phrase)), found)
 
 
-def matching_notices(lines: DataFrame, notices: DataFrame, containment: float) -> DataFrame:
-    """All pairs of a line and a notice with enough of the notice's words in the line.
+def word_windows(texts: DataFrame, reach: int) -> DataFrame:
+    """``text_id`` and ``words`` of overlapping windows: any ``reach`` words in a row lie whole in one.
 
-    ``lines`` has ``line_id`` and ``words`` (an array), ``notices`` has
-    ``notice_id`` and ``words``. Returns ``line_id``, ``notice_id`` and
-    ``share``, the part of the notice's distinct words that the line holds.
+    ``texts`` has ``text_id`` and ``text``. A window has up to twice ``reach``
+    words and starts ``reach`` words after the one before it.
     """
+    parts = F.regexp_extract_all(normalised(F.col("text")), F.lit(rf"[^ ]++(?: [^ ]++){{0,{reach - 1}}}"), F.lit(0))
+    return (texts.select("text_id", parts.alias("parts"))
+            .select("text_id", F.explode(F.transform("parts", lambda part, i: F.concat_ws(
+                " ", part, F.get("parts", i + 1)))).alias("window"))
+            .select("text_id", F.split("window", " ").alias("words")))
+
+
+def matching_notices(texts: DataFrame, notices: DataFrame, reach: int, containment: float) -> DataFrame:
+    """All pairs of a text and a notice with enough of the notice's words in some ``reach`` words of the text.
+
+    ``texts`` has ``text_id`` and ``text``, ``notices`` has ``notice_id`` and
+    ``words`` (an array). Returns ``text_id``, ``notice_id`` and ``share``, the
+    largest part of the notice's distinct words that a stretch holds.
+    """
+    windows = word_windows(texts, reach)
     notice_words = notices.select("notice_id", F.explode(F.array_distinct("words")).alias("word"))
     vocabulary = notice_words.groupBy().agg(F.collect_set("word").alias("vocabulary"))
-    # Only notice words can be shared, so lines are cut to them.
-    cut = stored(lines.crossJoin(F.broadcast(vocabulary))
-                 .select("line_id", F.array_intersect("words", "vocabulary").alias("words"))
-                 .where(F.size("words") > 0), "notice-lines")
-    counts = cut.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
+    counts = (windows.crossJoin(F.broadcast(vocabulary))
+              .select(F.explode(F.array_intersect("words", "vocabulary")).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("windows")))
     ranked = (notice_words.join(counts, "word", "left")
               .groupBy("notice_id").agg(F.sort_array(F.collect_list(F.struct(
-                  F.coalesce("lines", F.lit(0)).alias("lines"), "word"))).alias("ranked")))
+                  F.coalesce("windows", F.lit(0)).alias("windows"), "word"))).alias("ranked")))
     needed = F.ceil(F.size("ranked") * F.lit(containment) - 1e-9).cast("int")
     notice = stored(ranked.select("notice_id", "ranked", F.size("ranked").alias("n"), needed.alias("needed")), "notices")
     prefix = (notice.select("notice_id", "n", "needed", F.posexplode("ranked").alias("at", "ranked_word"))
               .where(F.col("at") <= F.col("n") - F.col("needed"))
               .select("notice_id", "n", "needed", "at", "ranked_word.word"))
     order = notice.select(F.explode("ranked").alias("r")).select("r.*").distinct()
-    order = order.groupBy().agg(F.transform(F.sort_array(F.collect_list(F.struct("lines", "word"))),
+    order = order.groupBy().agg(F.transform(F.sort_array(F.collect_list(F.struct("windows", "word"))),
                                             lambda r: r["word"]).alias("order"))
-    ordered = cut.crossJoin(F.broadcast(order)).select(
-        "line_id", F.array_intersect("order", "words").alias("line_words"))
-    candidates = (ordered.select("line_id", "line_words", F.posexplode("line_words").alias("line_at", "word"))
+    rare = prefix.groupBy().agg(F.collect_set("word").alias("rare"))
+    # Few windows hold a rare word; only those go on.
+    ordered = (windows.crossJoin(F.broadcast(rare)).where(F.arrays_overlap("words", "rare"))
+               .crossJoin(F.broadcast(order)).select("text_id", "words", F.array_intersect("order", "words").alias("shared")))
+    candidates = (ordered.select("text_id", "words", "shared", F.posexplode("shared").alias("shared_at", "word"))
                   .join(F.broadcast(prefix), "word")
-                  .where(F.size("line_words") >= F.col("needed"))
-                  .where(1 + F.least(F.col("n") - F.col("at") - 1, F.size("line_words") - F.col("line_at") - 1)
+                  .where(F.size("shared") >= F.col("needed"))
+                  .where(1 + F.least(F.col("n") - F.col("at") - 1, F.size("shared") - F.col("shared_at") - 1)
                          >= F.col("needed")))
     full = notice.select("notice_id", F.transform("ranked", lambda r: r["word"]).alias("notice_words"))
-    shared = F.size(F.array_intersect("line_words", "notice_words"))
-    return (candidates.join(F.broadcast(full), "notice_id").where(shared >= F.col("needed"))
-            .select("line_id", "notice_id", (shared / F.col("n")).alias("share")).distinct())
+    stretches = F.sequence(F.lit(1), F.greatest(F.size("words") - reach + 1, F.lit(1)))
+    most = F.array_max(F.transform(stretches, lambda at: F.size(F.array_intersect(
+        F.slice("words", at, reach), F.col("notice_words")))))
+    return (candidates.join(F.broadcast(full), "notice_id")
+            .where(F.size(F.array_intersect("shared", "notice_words")) >= F.col("needed"))
+            .withColumn("most", most).where("most >= needed")
+            .groupBy("text_id", "notice_id").agg(F.max(F.col("most") / F.col("n")).alias("share")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -106,7 +128,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     ``n_words`` counts the words; ``n_base``, ``first_word`` and ``last_word``
     count and place the phrases (word positions from 0, null without any).
     ``base_labels`` are the phrases' labels, ``labels`` also those of the
-    notices that some line of the text contains; both sorted and
+    notices that the text carries, on one line or several; both sorted and
     comma-joined, empty without any. ``score`` is 1 with a phrase, else the
     largest share of a notice found, else 0. Null and empty texts have no
     words. Rows that repeat a ``doc_id`` share the labels found under that id;
@@ -115,15 +137,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
     spark = docs.sparkSession
-    lines = (docs.where(F.col("doc_id").isNotNull())
-             .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-             .select(F.col("doc_id").alias("line_id"), F.split(normalised(F.col("line")), " ").alias("words")))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("text_id"), "text")
     known = (spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(notices)],
                                    "notice_id int, label string, text string")
              .withColumn("words", F.split(normalised(F.col("text")), " ")))
-    found = (matching_notices(lines, known, containment).join(F.broadcast(known.select("notice_id", "label")), "notice_id")
-             .groupBy("line_id").agg(F.collect_set("label").alias("_notice_labels"), F.max("share").alias("_share")))
-    found = stored(found.withColumnRenamed("line_id", "doc_id"), "license-notices")
+    reach = 2 * known.agg(F.max(F.size("words"))).first()[0]
+    found = (matching_notices(texts, known, reach, containment).join(F.broadcast(known.select("notice_id", "label")), "notice_id")
+             .groupBy("text_id").agg(F.collect_set("label").alias("_notice_labels"), F.max("share").alias("_share")))
+    found = stored(found.withColumnRenamed("text_id", "doc_id"), "license-notices")
 
     words = docs.drop(*ADDED).withColumn("_words", normalised(F.col("text")))
     places = words.withColumns({f"_p{i}": _phrase_places(F.col("_words"), p) for i, p in enumerate(phrases)})

@@ -69,6 +69,26 @@ def test_near_copies_match_all_pairs(docs):
     label = {i: i for i in sets}
     for _ in sets:
         for a in sets:
+def test_notices_wrap_but_do_not_scatter(spark):
+    wrapped = {"mit": "to any person obtaining a copy\n * of this software", "bsd": "with or without\n# modification, are permitted",
+               "mpl-2.0": "the terms of the Mozilla Public\n// License, v. 2.0"}
+    notices = {label: text for label, text in license_scan.NOTICES if len(text) > 75}
+    rows, want = [], {}
+    for label, end in wrapped.items():
+        text = notices[label]
+        start = text[:text.index(end.split("\n")[0])]
+        # Made-up words before the notice move it over every border between windows.
+        for before in range(0, 80, 3):
+            rows.append((len(rows), "word " * before + start + end + " word" * 50))
+            want[len(rows) - 1] = label
+    # The made-up gap of 6 words leaves a notice's words within no stretch.
+    for text in notices.values():
+        rows.append((len(rows), (" word" * 6 + " ").join(text.split())))
+        want[len(rows) - 1] = ""
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == want
+
+
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
