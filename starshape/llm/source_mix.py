@@ -68,6 +68,11 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 0.001, max_rou
     return fitted.select(*DIMENSIONS, "tokens", (F.col("fitted") * F.lit(float(total))).alias("fitted"))
 
 
+def _draw(seed: int) -> Column:
+    """A number from 0 to 1 for each document, by its id and text."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+
+
 def mix_documents(docs: DataFrame, targets: DataFrame | None = None, flatten: float = 0.8, seed: int = 17) -> DataFrame:
     """``docs`` with ``topic``, ``tokens``, ``weight``, ``probability``, ``kept`` and ``repeats``.
 
@@ -89,10 +94,9 @@ def mix_documents(docs: DataFrame, targets: DataFrame | None = None, flatten: fl
     weight = F.col("fitted") / F.col("tokens")
     rates = stored(fitted.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic",
                                  weight.alias("weight")), "mix-rates")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (named.join(rates, ["_source", "_lang", "topic"])
             .withColumn("probability", F.least("weight", F.lit(1.0)))
-            .withColumns({"kept": draw < F.col("probability"), "repeats": F.greatest("weight", F.lit(1.0))})
+            .withColumns({"kept": _draw(seed) < F.col("probability"), "repeats": F.greatest("weight", F.lit(1.0))})
             .select(*[c for c in docs.columns if c not in ADDED], *ADDED))
 
 
@@ -102,7 +106,14 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_documents(docs.select("doc_id", "source", "lang", "text")).drop("text")
 
 
-def sample_mix(docs: DataFrame) -> DataFrame:
-    """The sampled documents of ``mix_documents``, with the columns of ``docs``."""
+def sample_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The sample of ``mix_documents`` with its repeats as rows, with the columns of ``docs``.
+
+    A document stands there as often as its weight says. The fraction that is
+    left of a weight is the probability of one more row.
+    """
     own = [f"_in_{c}" if c in ADDED else c for c in docs.columns]
-    return mix_documents(docs.toDF(*own)).where("kept").select(*own).toDF(*docs.columns)
+    whole = F.floor("weight").cast("int")
+    times = whole + (_draw(seed) < F.col("weight") - whole).cast("int")
+    mixed = mix_documents(docs.toDF(*own), seed=seed).withColumn("_times", times).where("_times > 0")
+    return mixed.select(*own, F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*own).toDF(*docs.columns)

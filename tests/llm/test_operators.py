@@ -209,6 +209,15 @@ def test_chat_round_trip(spark):
         loss = "".join(text for role, text in own if role == "assistant")
         assert (digests[conv].n_turns, digests[conv].loss_chars) == (len(own), len(loss))
         assert digests[conv].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+def test_sample_repeats_documents_up_to_the_target(spark):
+    rows = [(i, "text", "en", "small" if i % 50 == 0 else "large") for i in range(4000)]
+    sample = source_mix.sample_mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    times = collections.Counter(r.doc_id for r in sample if r.source == "small")
+    target = 0.02 ** 0.8 / (0.02 ** 0.8 + 0.98 ** 0.8)
+    assert len(times) == 80 and set(times.values()) == {2, 3}
+    assert sum(times.values()) / len(sample) == pytest.approx(target, abs=0.003)
+
+
         assert digests[conv].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
