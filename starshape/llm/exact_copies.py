@@ -43,11 +43,16 @@ def mark_copies(docs: DataFrame, keep: str = "smallest", id_column: str = "doc_i
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """One document of each group of equal texts, with the columns of ``docs``."""
+    """One document of each group of equal texts, with the columns of ``docs``.
+
+    Of rows that repeat both the kept id and its text, any one stays.
+    """
     renamed = docs.select(*[F.col(c).alias(f"_in_{i}") for i, c in enumerate(docs.columns)])
     ids = f"_in_{docs.columns.index('doc_id')}", f"_in_{docs.columns.index('text')}"
     marked = mark_copies(renamed, keep, *ids).where("kept")
-    return marked.select(*[F.col(f"_in_{i}").alias(c) for i, c in enumerate(docs.columns)])
+    # Only a text that stands there more than once can have several kept rows, so the others need not move.
+    once = marked.where("group_size = 1").unionByName(marked.where("group_size > 1").dropDuplicates(["text_sha256"]))
+    return once.select(*[F.col(f"_in_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,6 +55,13 @@ def test_exact_copies(docs):
 
 
 def test_license_phrases_and_notices(docs):
+def test_rows_loaded_twice_leave_one_document(docs):
+    unnamed = docs.selectExpr("CAST(NULL AS long) AS doc_id", "concat('unnamed ', text) AS text", "lang", "source", "kept")
+    texts = {r[1] or "" for r in made_up_texts()} | {f"unnamed {r[1]}" for r in made_up_texts() if r[1] is not None}
+    twice = docs.union(docs).union(unnamed).union(unnamed)
+    assert sorted(r.text or "" for r in exact_copies.drop_copies(twice).collect()) == sorted(texts)
+
+
     columns = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert {tuple(r) for r in license_scan.scan_licenses(docs).select(*columns).collect()} == in_duckdb("license_phrases.sql")
     line = docs.sparkSession.createDataFrame([(1, "x\nReleased, under the MIT-License!\ny"), (2, "released under")], "doc_id long, text string")
