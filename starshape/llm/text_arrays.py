@@ -83,7 +83,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]
         words, bounds = word_hashes(data, offsets)
         runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
         for k in range(size):
-            runs = runs * m + words[k:len(words) - size + 1 + k]
+            runs = runs * m + words[k:k + len(runs)]
         runs = mixed(runs)
         for i in range(len(offsets) - 1):
             a, b = int(bounds[i]), int(bounds[i + 1])

@@ -10,10 +10,11 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starshape.llm import (byte_shards, chat_format, exact_copies, language_id, license_scan, near_copies,
-                           repeated_passages, sequence_packing, source_mix, vector_search)
+                           repeated_passages, sequence_packing, source_mix, text_arrays, vector_search)
 
 SQL = os.path.dirname(exact_copies.__file__)
 LANGS = {"en": "the of and water river house garden where people walked", "es": "el de los agua rio casa jardin donde gente camino"}
@@ -54,7 +55,6 @@ def test_exact_copies(docs):
     assert kept.count() == len({r[1] or "" for r in made_up_texts()})
 
 
-def test_license_phrases_and_notices(docs):
 def test_rows_loaded_twice_leave_one_document(docs):
     unnamed = docs.selectExpr("CAST(NULL AS long) AS doc_id", "concat('unnamed ', text) AS text", "lang", "source", "kept")
     texts = {r[1] or "" for r in made_up_texts()} | {f"unnamed {r[1]}" for r in made_up_texts() if r[1] is not None}
@@ -62,20 +62,13 @@ def test_rows_loaded_twice_leave_one_document(docs):
     assert sorted(r.text or "" for r in exact_copies.drop_copies(twice).collect()) == sorted(texts)
 
 
+def test_license_phrases_and_notices(docs):
     columns = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert {tuple(r) for r in license_scan.scan_licenses(docs).select(*columns).collect()} == in_duckdb("license_phrases.sql")
     line = docs.sparkSession.createDataFrame([(1, "x\nReleased, under the MIT-License!\ny"), (2, "released under")], "doc_id long, text string")
     assert {(r.doc_id, r.labels) for r in license_scan.scan_licenses(line).collect()} == {(1, "mit"), (2, "")}
 
 
-def test_near_copies_match_all_pairs(docs):
-    sets = {}
-    for i, text, *_ in made_up_texts():
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
 def test_notices_wrap_but_do_not_scatter(spark):
     wrapped = {"mit": "to any person obtaining a copy\n * of this software", "bsd": "with or without\n# modification, are permitted",
                "mpl-2.0": "the terms of the Mozilla Public\n// License, v. 2.0"}
@@ -96,6 +89,14 @@ def test_notices_wrap_but_do_not_scatter(spark):
     assert {r.doc_id: r.labels for r in found} == want
 
 
+def test_near_copies_match_all_pairs(docs):
+    sets = {}
+    for i, text, *_ in made_up_texts():
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    label = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
@@ -105,6 +106,12 @@ def test_notices_wrap_but_do_not_scatter(spark):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_short_texts_alone_in_a_piece():
+    for n in range(7):
+        (row, shingles), = text_arrays.shingle_sets(pa.array([" ".join("abcdefg"[:n])]), 5)
+        assert (row, len(shingles)) == (0, max(min(n, 1), n - 4))
+
+
 def test_repeated_passages_match_a_scan(docs):
     seen, want = set(), {}
     for i, text, *_ in made_up_texts():
@@ -190,6 +197,15 @@ def test_raked_cells_meet_their_targets(spark, docs):
     assert source_mix.sample_mix(docs).columns == docs.columns
 
 
+def test_sample_repeats_documents_up_to_the_target(spark):
+    rows = [(i, "text", "en", "small" if i % 50 == 0 else "large") for i in range(4000)]
+    sample = source_mix.sample_mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    times = collections.Counter(r.doc_id for r in sample if r.source == "small")
+    target = 0.02 ** 0.8 / (0.02 ** 0.8 + 0.98 ** 0.8)
+    assert len(times) == 80 and set(times.values()) == {2, 3}
+    assert sum(times.values()) / len(sample) == pytest.approx(target, abs=0.003)
+
+
 def test_nearest_vectors_match_all_products(spark):
     random_rows = np.random.default_rng(1).normal(0, 0.2, (300, 8)).tolist()
     rows = [(i, v) for i, v in enumerate([*random_rows, random_rows[0], random_rows[0]])]
@@ -216,15 +232,6 @@ def test_chat_round_trip(spark):
         loss = "".join(text for role, text in own if role == "assistant")
         assert (digests[conv].n_turns, digests[conv].loss_chars) == (len(own), len(loss))
         assert digests[conv].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
-def test_sample_repeats_documents_up_to_the_target(spark):
-    rows = [(i, "text", "en", "small" if i % 50 == 0 else "large") for i in range(4000)]
-    sample = source_mix.sample_mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
-    times = collections.Counter(r.doc_id for r in sample if r.source == "small")
-    target = 0.02 ** 0.8 / (0.02 ** 0.8 + 0.98 ** 0.8)
-    assert len(times) == 80 and set(times.values()) == {2, 3}
-    assert sum(times.values()) / len(sample) == pytest.approx(target, abs=0.003)
-
-
         assert digests[conv].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
