@@ -2,8 +2,9 @@
 
 Two small collections of minhash groups are computed for each document. A table
 key joins one group of the first with one of the second, so 12 + 12 groups
-(96 minhashes) give 144 tables. A pair at the threshold meets in some table with
-a probability of about 0.9997, and mostly in many.
+(96 minhashes) give 144 tables. There are as many groups as it takes for a pair
+at the threshold to meet in some table with a probability of 0.9997; mostly it
+meets in many.
 
 Documents with equal sets are one node from the start. Documents that meet in a
 table are candidates; each connected set of candidates is compared in full, in
@@ -14,7 +15,9 @@ reports only the links that span its components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +28,43 @@ from starshape.llm.components import connected_components
 from starshape.llm.tables import corpus_table, stored
 from starshape.llm.text_arrays import mixed, shingle_sets
 
-GROUPS, PER_GROUP = 12, 4
+MEETING, MOST_GROUPS = 0.9997, 32
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 400, 1_000_000
 
-_random = np.random.default_rng(5)
-_FACTORS = _random.integers(0, 1 << 31, 2 * GROUPS * PER_GROUP, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _random.integers(0, 1 << 32, 2 * GROUPS * PER_GROUP, dtype=np.uint32)
 
+def group_shape(percent: int) -> tuple[int, int]:
+    """(groups in each collection, minhashes in each group) by which a pair at the threshold meets as likely as ``MEETING``.
 
-def minhash_groups(shingles: np.ndarray) -> np.ndarray:
+    Groups get smaller where it would take more than ``MOST_GROUPS`` of them.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent is over 0 and at most 100")
+    for per_group in (4, 3, 2, 1):
+        equal = (percent / 100) ** per_group
+        groups = 1 if equal == 1 else math.ceil(math.log(1 - math.sqrt(MEETING)) / math.log(1 - equal))
+        if groups <= MOST_GROUPS:
+            break
+    return groups, per_group
+
+
+@lru_cache(maxsize=4)
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(5)
+    factors = random.integers(0, 1 << 31, n, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors, random.integers(0, 1 << 32, n, dtype=np.uint32)
+
+
+def minhash_groups(shingles: np.ndarray, groups: int, per_group: int) -> np.ndarray:
     """The minhashes of a set, combined in groups: the first half for one collection, the rest for the other."""
-    least = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
+    factors, terms = _hash_functions(2 * groups * per_group)
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 2048):
-        least = np.minimum(least, (short[at:at + 2048, None] * _FACTORS + _TERMS).min(axis=0))
-    groups = np.zeros(2 * GROUPS, np.uint64)
-    for column in least.reshape(-1, PER_GROUP).T:
-        groups = mixed(groups + column + np.uint64(1))
-    return groups.view(np.int64)
+        least = np.minimum(least, (short[at:at + 2048, None] * factors + terms).min(axis=0))
+    combined = np.zeros(2 * groups, np.uint64)
+    for column in least.reshape(-1, per_group).T:
+        combined = mixed(combined + column + np.uint64(1))
+    return combined.view(np.int64)
 
 
 def set_digest(shingles: np.ndarray) -> bytes:
@@ -50,12 +72,12 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return mixed(shingles).sum(dtype=np.uint64).tobytes() + mixed(~shingles).sum(dtype=np.uint64).tobytes()
 
 
-def _signatures(shingle_words: int):
+def _signatures(shingle_words: int, n_groups: int, per_group: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column(1), shingle_words)]
-            groups = np.array([minhash_groups(s) for s in sets], np.int64).reshape(-1, GROUPS)
-            lists = pa.ListArray.from_arrays(np.arange(0, groups.size + 1, GROUPS, dtype=np.int32), groups.ravel())
+            groups = np.array([minhash_groups(s, n_groups, per_group) for s in sets], np.int64).reshape(-1, n_groups)
+            lists = pa.ListArray.from_arrays(np.arange(0, groups.size + 1, n_groups, dtype=np.int32), groups.ravel())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.binary()),
                  lists[::2], lists[1::2]] if sets else [batch.column(0), *[pa.array([], t) for t in (
@@ -143,7 +165,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     have no component. Other columns of ``docs`` are ignored.
     """
     signed = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures(shingle_words), "doc_id long, n_shingles long, set_digest binary, first array<long>, second array<long>"),
+        _signatures(shingle_words, *group_shape(percent)), "doc_id long, n_shingles long, set_digest binary, first array<long>, second array<long>"),
         "minhash")
     nodes = stored(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest", "n_shingles")
                    .agg(F.min("doc_id").alias("doc_id"), F.min_by("first", "doc_id").alias("first"),

@@ -106,6 +106,13 @@ def test_near_copies_match_all_pairs(docs):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_pairs_at_a_low_threshold_are_found(spark):
+    # Made-up pairs that share 60 of 120 shingles.
+    rows = [(2 * i + k, " ".join(f"w{i}x{n if n < 64 else n + 100 * k}" for n in range(94))) for i in range(40) for k in (0, 1)]
+    groups = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=50).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_short_texts_alone_in_a_piece():
     for n in range(7):
         (row, shingles), = text_arrays.shingle_sets(pa.array([" ".join("abcdefg"[:n])]), 5)
