@@ -107,17 +107,19 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rejected: float
 def learn_languages(docs: DataFrame, per_language: int = 600, longest: int = 20_000) -> LanguageModel | None:
     """Train on a bounded sample of the rows of ``docs`` with a ``lang``; null without any.
 
-    The sample has about ``per_language`` texts of each language, none over
-    ``longest`` bytes, drawn by a hash of the id. Nothing but text and ``lang``
-    is used.
+    The sample has about ``per_language`` texts of each language, drawn by a
+    hash of id and text. Of a text over ``longest`` characters it has that many from
+    the middle. Nothing but text and ``lang`` is used.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL AND octet_length(text) BETWEEN 1 AND " + str(int(longest)))
+    labelled = docs.where("lang IS NOT NULL AND octet_length(text) > 0")
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = sorted((r["text"], r["lang"]) for r in labelled.where(draw < share[F.col("lang")]).select("text", "lang").collect())
+    before = F.greatest(F.floor((F.char_length("text") - longest) / 2), F.lit(0)).cast("int")
+    stretch = F.substring(F.col("text"), before + 1, F.lit(longest)).alias("text")
+    sample = sorted((r["text"], r["lang"]) for r in labelled.where(draw < share[F.col("lang")]).select(stretch, "lang").collect())
     return train([t for t, _ in sample], [lang for _, lang in sample]) if sample else None
 
 

@@ -191,6 +191,11 @@ def test_language_of_unseen_texts(docs):
     assert all(r.lang_pred == "und" and r.rejected for r in found.values() if not re.search("[a-z]", r.text or ""))
 
 
+def test_languages_of_long_texts_are_learned(docs):
+    repeated = docs.where("doc_id < 40").withColumn("text", F.expr("IF(lang = 'es', repeat(text || ' ', 200), text)"))
+    assert language_id.learn_languages(repeated).languages == ["en", "es"]
+
+
 def test_raked_cells_meet_their_targets(spark, docs):
     cells = spark.createDataFrame([("a", "x", "t", 70), ("a", "y", "t", 10), ("b", "x", "t", 5), ("b", "y", "t", 15)],
                                   "source string, lang string, topic string, tokens long")
