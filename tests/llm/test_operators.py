@@ -192,7 +192,7 @@ def test_language_of_unseen_texts(docs):
 
 
 def test_languages_of_long_texts_are_learned(docs):
-    repeated = docs.where("doc_id < 40").withColumn("text", F.expr("IF(lang = 'es', repeat(text || ' ', 200), text)"))
+    repeated = docs.where("doc_id < 40").selectExpr("doc_id", "lang", "IF(lang = 'es', repeat(text || ' ', 200), text) AS text")
     assert language_id.learn_languages(repeated).languages == ["en", "es"]
 
 
