@@ -84,6 +84,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/starshape/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``run_folder`` that this run wrote and no later step reads."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def cache_folder(spark: SparkSession, name: str, fingerprint: str) -> str:
     """A stable folder for a derived artifact of one source snapshot."""
     return f"{checkpoint_root(spark)}/starshape/cache/{name}-{fingerprint}"
