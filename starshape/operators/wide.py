@@ -113,21 +113,25 @@ def duplicate_cells(long: DataFrame, index: Sequence[str], column: str,
             .where(F.col("rows") >= 2))
 
 
-def collapse_to_key(wide: DataFrame, key: Sequence[str], order_col: str,
-                    value_columns: Sequence[str]) -> DataFrame:
-    """Merge rows sharing a coarser key, cell by cell.
-
-    ``order_col`` becomes its largest value in the group; each value column
-    takes the value of the row with the largest ``order_col`` among rows where
-    it is filled, so a later group never blanks an earlier grade. All aggregates
-    are fixed-width, so this is a hash aggregate with partial aggregation.
+def collapse_to_key(cells: DataFrame, key: Sequence[str], order_col: str, column: str, value: str,
+                    columns: Sequence[str], placed: bool = False) -> DataFrame:
+    """Long to wide on a coarser key: one row per ``key``, merging cells that differ in ``order_col``.
+
+    ``order_col`` becomes its largest value in the group. Each column takes the
+    largest value of the largest ``order_col`` that has one there, so a later group
+    never blanks an earlier grade. As in ``pivot_wide``, the work per cell does not
+    grow with the number of columns, and narrow rows are shuffled once, or not at
+    all when they are ``placed`` by columns of ``key``.
     """
-    order = F.col(order_col)
-    aggs = [F.max(order).alias(order_col)]
-    for name in value_columns:
-        c = F.col(name)
-        aggs.append(F.max_by(c, F.when(c.isNotNull(), order)).alias(name))
-    return wide.groupBy(*key).agg(*aggs)
+    if not placed:
+        cells = cells.repartition(*key)
+    single = cells.groupBy(*key, order_col, column).agg(F.max(value).alias(value))
+    keyed = single.withColumn("_largest", F.max(order_col).over(Window.partitionBy(*key)))
+    if not columns:
+        return keyed.select(*key, F.col("_largest").alias(order_col)).distinct()
+    latest = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order_col))).cast(T.FloatType())
+    wide = keyed.groupBy(*key, "_largest").pivot(column, list(columns)).agg(latest)
+    return wide.select(*key, F.col("_largest").alias(order_col), *columns)
 
 
 def cells_map(value_columns: Sequence[str], value_type: T.DataType = T.FloatType()) -> Column:

@@ -10,10 +10,11 @@ Three layouts hold the same grades under different keys, one per access path:
   program and term; the groups of one term are merged cell by cell (one row
   per K5).
 
-The pivot runs once. The term layout is written first; the program and
-student layouts are derived from the written term layout, so each write reads
-committed files rather than a long lineage, and a lost executor costs one
-stage, not the whole migration.
+The joined grades are stored first, as narrow cells (key, column name, grade).
+Each layout is built from these files: one exchange of narrow rows on the
+layout's own order, then a pivot in place. A wide row, most of whose cells are
+empty, is never shuffled, and a lost executor costs one stage, not the whole
+migration.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ KEY_TYPES: dict[str, T.DataType] = {
     "program_id": T.LongType(), "student_id": T.LongType(), "academic_history_id": T.LongType(),
     "year": T.IntegerType(), "semester": T.IntegerType(), "group_id": T.LongType(),
 }
+CELLS_SCHEMA = T.StructType([*[T.StructField(k, t, True) for k, t in KEY_TYPES.items()],
+                             T.StructField("column_name", T.StringType(), True), T.StructField("grade", T.DoubleType(), True)])
 STUDENT_KEY = ("student_id", "academic_history_id", "program_id", "year", "semester")
 DATABASE = "grades_wide"
 # One aggregate per course makes long generated methods; split them so the JIT compiles them.
@@ -104,14 +107,19 @@ def wide_rows(wh: Warehouse, courses: Sequence[CatalogCourse] | None = None,
     """
     courses = courses if courses is not None else catalog_courses(wh.course_groups)
     facts = facts if facts is not None else wh.grade_facts
-    long = checked_long(facts, wh.term_dates, wh.course_groups)
-    names = [c.column_name for c in courses]
+    cells = checked_long(facts, wh.term_dates, wh.course_groups)
+    return wide_rows_of(cells, [c.column_name for c in courses], on_duplicate, layout)
+
+
+def wide_rows_of(cells: DataFrame, value_columns: Sequence[str], on_duplicate: str = "max",
+                 layout: Layout | None = None) -> DataFrame:
+    """``wide_rows`` from narrow cells: K6, ``column_name`` and ``grade``."""
     placed = layout is not None
     if placed:
         if not set(layout.order) <= set(K6):
             raise ValueError(f"layout {layout.name} is not ordered on K6 columns only")
-        long = long.repartitionByRange(_tasks(wh.spark), *layout.order)
-    return pivot_wide(long, K6, "column_name", "grade", names, on_duplicate, placed).select(*K6, *names)
+        cells = cells.repartitionByRange(_tasks(cells.sparkSession), *layout.order)
+    return pivot_wide(cells, K6, "column_name", "grade", value_columns, on_duplicate, placed).select(*K6, *value_columns)
 
 
 def _tasks(spark: SparkSession) -> int:
@@ -144,8 +152,8 @@ def write_by_term(wide: DataFrame, path: str, placed: bool = False) -> None:
     write_partitioned(wide, TERM, path, placed)
 
 
-def write_by_program(wide: DataFrame, path: str) -> None:
-    write_partitioned(wide, PROGRAM, path)
+def write_by_program(wide: DataFrame, path: str, placed: bool = False) -> None:
+    write_partitioned(wide, PROGRAM, path, placed)
 
 
 def table_name(path: str, layout: Layout = STUDENT) -> str:
@@ -159,23 +167,30 @@ def ensure_database(spark: SparkSession, location: str | None = None) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}{where}")
 
 
-def student_rows(term_wide: DataFrame, value_columns: Sequence[str]) -> DataFrame:
-    """Merge the K6 rows of one K5 cell by cell: the largest group with a value wins."""
-    merged = collapse_to_key(term_wide, K5, "group_id", value_columns)
+def student_rows(cells: DataFrame, value_columns: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """K5 rows from narrow cells: the groups of one term merged, the largest group with a value wins.
+
+    With ``buckets`` the cells are dealt by ``student_id`` into as many tasks, as
+    ``write_by_student`` needs them.
+    """
+    if buckets:
+        cells = cells.repartition(buckets, "student_id")
+    merged = collapse_to_key(cells, K5, "group_id", "column_name", "grade", value_columns, placed=bool(buckets))
     return merged.select(*STUDENT_KEY, "group_id", *value_columns)
 
 
-def write_by_student(rows: DataFrame, path: str, buckets: int, name: str | None = None) -> str:
+def write_by_student(rows: DataFrame, path: str, buckets: int, name: str | None = None, placed: bool = False) -> str:
     """Store K5 rows bucketed by ``student_id`` and sorted by the student key.
 
-    Rows are hash-partitioned into exactly ``buckets`` tasks first, so each
-    task writes one file per bucket instead of one per bucket and task.
-    Returns the catalog table name.
+    Rows are hash-partitioned into exactly ``buckets`` tasks first (``placed``:
+    they already are), so each task writes one file per bucket instead of one per
+    bucket and task. Returns the catalog table name.
     """
     spark = rows.sparkSession
     ensure_database(spark)
     name = name or table_name(path)
-    (rows.repartition(buckets, "student_id").write.mode("overwrite")
+    rows = rows if placed else rows.repartition(buckets, "student_id")
+    (rows.write.mode("overwrite")
      .bucketBy(buckets, "student_id").sortBy(*STUDENT_KEY)
      .option("path", path).format("parquet").saveAsTable(name))
     return name
@@ -215,6 +230,10 @@ class StoredLayouts:
     value_columns: list[str]
     buckets: int
 
+    @property
+    def cells_path(self) -> str:
+        return f"{self.root}/cells"
+
     @property
     def term_path(self) -> str:
         return f"{self.root}/term"
@@ -227,6 +246,10 @@ class StoredLayouts:
     def student_path(self) -> str:
         return f"{self.root}/student"
 
+    def cells(self) -> DataFrame:
+        """The narrow cells that all layouts are built from, one per matched fact."""
+        return self.spark.read.schema(CELLS_SCHEMA).parquet(self.cells_path)
+
     def term(self) -> DataFrame:
         return read_partitioned(self.spark, self.term_path, self.value_columns)
 
@@ -251,29 +274,27 @@ def migrate_wide(wh: Warehouse, target: str, on_duplicate: str = "max",
     to one column name.
     """
     spark = wh.spark
-    courses = catalog_courses(wh.course_groups)
-    names = [c.column_name for c in courses]
-    buckets = buckets or default_buckets(spark)
-    wide = wide_rows(wh, courses, on_duplicate, facts, layout=TERM)
-    return load_layouts(wide, StoredLayouts(spark, target, names, buckets), placed=True)
+    names = [c.column_name for c in catalog_courses(wh.course_groups)]
+    stored = StoredLayouts(spark, target, names, buckets or default_buckets(spark))
+    facts = facts if facts is not None else wh.grade_facts
+    cells = checked_long(facts, wh.term_dates, wh.course_groups).drop("course_id")
+    cells.write.mode("overwrite").parquet(stored.cells_path)
+    return load_layouts(stored.cells(), stored, on_duplicate)
 
 
-def load_layouts(wide: DataFrame, stored: StoredLayouts, placed: bool = False) -> StoredLayouts:
-    """Send every wide K6 row to the three layouts, replacing their contents.
+def load_layouts(cells: DataFrame, stored: StoredLayouts, on_duplicate: str = "max") -> StoredLayouts:
+    """Build the three layouts from narrow cells, replacing their contents.
 
-    The term layout is written from ``wide`` (``placed``: already
-    range-partitioned on the term order); the program and student layouts
-    are read from the committed term files, so ``wide`` is computed once
-    without being cached. Each layout commits on its own; a rerun repairs a
-    partial load because every write replaces its layout whole.
+    Each layout shuffles the cells once, on its own order, and pivots them where
+    they land. Each commits on its own; a rerun repairs a partial load because
+    every write replaces its layout whole.
     """
-    spark = wide.sparkSession
-    with session_conf(spark, WIDE_CODEGEN):
-        write_by_term(wide, stored.term_path, placed)
-        term = stored.term()
-        write_by_program(term, stored.program_path)
-        write_by_student(student_rows(term, stored.value_columns), stored.student_path, stored.buckets,
-                         table_name(stored.student_path))
+    names = stored.value_columns
+    with session_conf(stored.spark, WIDE_CODEGEN):
+        write_by_term(wide_rows_of(cells, names, on_duplicate, TERM), stored.term_path, placed=True)
+        write_by_program(wide_rows_of(cells, names, on_duplicate, PROGRAM), stored.program_path, placed=True)
+        write_by_student(student_rows(cells, names, stored.buckets), stored.student_path, stored.buckets,
+                         table_name(stored.student_path), placed=True)
     return stored
 
 
@@ -405,8 +426,8 @@ def layout_reload(spark: SparkSession, source_dir: str, target: str | None = Non
 
 def student_layout_of(wh: Warehouse, courses: Sequence[CatalogCourse], facts: DataFrame) -> DataFrame:
     """The student layout (K5 rows, merged groups) of the given facts, not stored."""
-    names = [c.column_name for c in courses]
-    return student_rows(wide_rows(wh, courses, facts=facts), names)
+    cells = checked_long(facts, wh.term_dates, wh.course_groups)
+    return student_rows(cells, [c.column_name for c in courses])
 
 
 def upsert_student_layout(spark: SparkSession, table: str, incoming: DataFrame,
