@@ -95,11 +95,6 @@ def cache_folder(spark: SparkSession, name: str, fingerprint: str) -> str:
     return f"{checkpoint_root(spark)}/starshape/cache/{name}-{fingerprint}"
 
 
-def local_path(path: str) -> str:
-    """The plain path of a folder on this machine's disk."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _file_system(spark: SparkSession, path: str):
     """The file system that Spark itself uses for ``path``, and the path in its form.
 

@@ -7,8 +7,9 @@ loses nor repeats work:
 
 - per-batch writes are keyed by the micro-batch id and overwrite their own
   slot, so a batch replayed after a failure rewrites the same output;
-- upserts are merges whose result does not depend on how often or in which
-  order batches apply, so replay and arrival order do not change the result.
+- a batch writes only what it changed, and readers merge the batches. The merge
+  does not depend on how often or in which order batches apply. Batches are
+  compacted once :data:`COMPACT_AFTER` of them have gathered.
 
 ``run_*`` functions process everything available and return; ``read_*``
 functions give the current result as a batch DataFrame.
@@ -22,12 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshape.functions.columns import course_column_name, is_usable_grade, is_valid_grade, usable_grade
-from starshape.operators.star import K5
-from starshape.operators.wide import cells_map, widen
-from starshape.session import folder_names, path_exists
+from starshape.session import path_exists
 from starshape.sources.warehouse import SCHEMAS
+from starshape.streaming.batch_log import BatchLog
 
 FACTS = "grade_facts"
+COMPACT_AFTER = 16
 
 
 def read_fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,24 +83,31 @@ def run_term_course_averages(spark: SparkSession, stream_path: str, term_dates:
     aggregates = term_course_aggregates(read_fact_stream(spark, stream_path, max_files_per_trigger),
                                         term_dates)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
-
-    _run(spark, aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
+    log = term_course_log(spark, output)
+    _run(spark, aggregates.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id))
          .option("checkpointLocation", checkpoint))
+    log.compact(COMPACT_AFTER)
 
 
-def read_term_course_averages(spark: SparkSession, output: str) -> DataFrame:
-    """The current per-term, per-course aggregates: the latest update of each key."""
+def _latest(updates: DataFrame, keys: Sequence[str], values: Sequence[str], *others: Column) -> DataFrame:
+    """The values that the last batch gave each key, with that batch's id."""
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"), *others,
+                                        F.max("batch_id").alias("batch_id"))
+    return newest.select(*[c if c not in values else F.col(f"_v.{c}") for c in updates.columns])
+
+
+def term_course_log(spark: SparkSession, output: str) -> BatchLog:
+    """Where the per-term, per-course aggregates are kept."""
+    keys, values = ["year", "semester", "course_id"], ["facts", "graded", "avg_grade"]
     schema = ("year int, semester int, course_id bigint, facts bigint, graded bigint, "
               "avg_grade double, batch_id bigint")
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    updates = spark.read.schema(schema).parquet(output)
-    latest = updates.groupBy("year", "semester", "course_id").agg(
-        F.max_by(F.struct("facts", "graded", "avg_grade"), F.col("batch_id")).alias("_v"))
-    return latest.select("year", "semester", "course_id", "_v.facts", "_v.graded", "_v.avg_grade")
+    return BatchLog(spark, output, schema, lambda updates: _latest(updates, keys, values))
+
+
+def read_term_course_averages(spark: SparkSession, output: str) -> DataFrame:
+    """The current per-term, per-course aggregates: the latest update of each key."""
+    return term_course_log(spark, output).read().drop("batch_id")
 
 
 # ---------------------------------------------------------------------------
@@ -165,23 +173,26 @@ def run_weekly_counts(spark: SparkSession, stream_path: str, term_dates: DataFra
     counts = weekly_counts(read_fact_stream(spark, stream_path, max_files_per_trigger), term_dates,
                            f"{lateness_days} days")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    log = weekly_log(spark, output)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: log.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id))
          .option("checkpointLocation", checkpoint))
+    log.compact(COMPACT_AFTER)
 
 
-def read_weekly_counts(spark: SparkSession, output: str, lateness_days: int = 30) -> DataFrame:
-    """The current count of every week; ``closed`` weeks end before the watermark and change no more."""
+def weekly_log(spark: SparkSession, output: str) -> BatchLog:
+    """Where the weekly counts are kept."""
+    keys, values = ["week_start", "week_end", "course_id"], ["grades", "graded"]
     schema = ("week_start date, week_end date, course_id bigint, grades bigint, graded bigint, "
               "latest date, batch_id bigint")
-    updates = (spark.read.schema(schema).parquet(output) if path_exists(spark, output)
-               else spark.createDataFrame([], schema))
-    weeks = updates.groupBy("week_start", "week_end", "course_id").agg(
-        F.max_by(F.struct("grades", "graded"), "batch_id").alias("_v"))
-    watermark = updates.agg(F.date_sub(F.max("latest"), lateness_days)).first()[0]
-    return weeks.select("week_start", "week_end", "course_id", "_v.grades", "_v.graded",
+    return BatchLog(spark, output, schema, lambda updates: _latest(updates, keys, values, F.max("latest").alias("latest")))
+
+
+def read_weekly_counts(spark: SparkSession, output: str, lateness_days: int = 30) -> DataFrame:
+    """The current count of every week; ``closed`` weeks end before the watermark and change no more."""
+    weeks = weekly_log(spark, output).read()
+    watermark = weeks.agg(F.date_sub(F.max("latest"), lateness_days)).first()[0]
+    return weeks.select("week_start", "week_end", "course_id", "grades", "graded",
                         (F.col("week_end") <= F.lit(watermark)).alias("closed"))
 
 
@@ -192,92 +203,49 @@ def read_weekly_counts(spark: SparkSession, output: str, lateness_days: int = 30
 STUDENT_KEY = ("student_id", "academic_history_id", "program_id", "year", "semester")
 
 
-def student_cell_updates(stream: DataFrame, term_dates: DataFrame, course_groups: DataFrame) -> DataFrame:
-    """Streaming aggregate per K5 and course: largest group, and the latest valid grade.
-
-    The latest grade is the one with the latest ``recorded_at``, ties to the
-    larger grade; NaN and null grades never fill a cell.
-    """
+def student_cells(facts: DataFrame, term_dates: DataFrame, course_groups: DataFrame) -> DataFrame:
+    """One narrow row per matched fact: its K5, group, column name, and grade if it is valid."""
     groups = course_groups.select("course_id", "group_id", "sia_code")
-    facts = (stream.join(_dates(term_dates).drop("full_date"), "grade_date_id", "inner")
-             .join(groups, ["course_id", "group_id"], "inner"))
-    latest = F.max(F.when(is_valid_grade("grade"), F.struct("recorded_at", "grade")))
-    return (facts.groupBy(*K5, "course_id", "sia_code")
-            .agg(F.max("group_id").alias("group_id"), latest.alias("_latest"))
-            .select(*K5, "group_id", course_column_name("course_id", "sia_code").alias("column_name"),
-                    F.col("_latest.grade").cast("float").alias("grade")))
-
-
-def merge_student_updates(existing: DataFrame | None, updates: DataFrame,
-                          value_columns: Sequence[str]) -> DataFrame:
-    """Merge updated cells into the stored wide student layout.
-
-    The state store holds the latest value of every updated cell, so an
-    updated cell replaces the stored one; a K5's group is the larger of the
-    stored and updated groups. Applying the same updates twice changes nothing.
-    """
-    names = list(value_columns)
-    pivot = [F.max(F.when(F.col("column_name") == n, F.col("grade"))).alias(n) for n in names]
-    incoming = updates.groupBy(*STUDENT_KEY).agg(F.max("group_id").alias("group_id"), *pivot)
-    if existing is None:
-        return incoming.select(*STUDENT_KEY, "group_id", *names)
-    old = widen(existing, names).alias("o")
-    new = incoming.alias("n")
-    cond = [F.col(f"o.{k}") == F.col(f"n.{k}") for k in STUDENT_KEY]
-    joined = old.join(new, cond, "full_outer")
-    keys = [F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in STUDENT_KEY]
-    group = F.greatest(F.col("n.group_id"), F.col("o.group_id")).alias("group_id")
-    cells = [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in names]
-    return joined.select(*keys, group, *cells)
+    matched = (facts.join(_dates(term_dates).drop("full_date"), "grade_date_id", "inner")
+               .join(groups, ["course_id", "group_id"], "inner"))
+    return matched.select(*STUDENT_KEY, "group_id", course_column_name("course_id", "sia_code").alias("column_name"),
+                          F.when(is_valid_grade("grade"), F.struct("recorded_at", "grade")).alias("latest"))
+
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """One row per K5 and column: the largest group, and the latest valid grade, ties to the larger one.
 
-def _version(batch_id: int) -> str:
-    return f"v{batch_id:08d}"
+    Cells are dealt by K5, so that a reader can gather each K5's columns without moving them again.
+    """
+    return cells.repartition(*STUDENT_KEY).groupBy(*STUDENT_KEY, "column_name").agg(
+        F.max("group_id").alias("group_id"), F.max("latest").alias("latest")).select(*cells.columns)
 
 
-def _newest_version(spark: SparkSession, output: str, before: str = "w") -> str | None:
-    """The newest completely written version of the layout below ``before``."""
-    versions = [n for n in folder_names(spark, output) if n.startswith("v") and n < before]
-    return next((v for v in reversed(versions) if path_exists(spark, f"{output}/{v}/_SUCCESS")), None)
+def student_cell_log(spark: SparkSession, output: str) -> BatchLog:
+    """Where the streamed student layout is kept, as narrow cells."""
+    schema = ("student_id bigint, academic_history_id bigint, program_id bigint, year int, semester int, "
+              "group_id bigint, column_name string, latest struct<recorded_at:timestamp,grade:double>")
+    return BatchLog(spark, output, schema, merge_cells)
 
 
 def run_student_layout_stream(spark: SparkSession, stream_path: str, term_dates: DataFrame,
-                              course_groups: DataFrame, value_columns: Sequence[str],
-                              checkpoint: str, output: str,
+                              course_groups: DataFrame, checkpoint: str, output: str,
                               max_files_per_trigger: int | None = None) -> None:
-    """Upsert each micro-batch's updated cells into the stored student layout.
+    """Upsert each micro-batch's cells into the stored student layout.
 
-    Each batch merges into the newest complete version below its own number and
-    writes its own (``v<batch id>``). A version counts once Spark has marked it as
-    written in full, so readers never see a partial merge, and a batch that is
-    run again after a crash starts from the same version. Stored columns of
-    courses that left the catalog stay.
+    A batch writes one narrow row per cell that its facts touch; cells are merged
+    when the layout is read or compacted. Merging needs no state between batches,
+    and a new course needs no new column.
     """
-    updates = student_cell_updates(read_fact_stream(spark, stream_path, max_files_per_trigger),
-                                   term_dates, course_groups)
-    names = list(value_columns)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        target = _version(batch_id)
-        version = _newest_version(session, output, before=target)
-        existing = session.read.parquet(f"{output}/{version}") if version else None
-        stored = [c for c in existing.columns if c not in (*STUDENT_KEY, "group_id")] if existing else []
-        merged = merge_student_updates(existing, batch, list(dict.fromkeys([*stored, *names])))
-        merged.repartition("student_id").sortWithinPartitions(*STUDENT_KEY) \
-            .write.mode("overwrite").parquet(f"{output}/{target}")
-
-    _run(spark, updates.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", checkpoint))
-
-
-def read_student_layout_stream(spark: SparkSession, output: str, value_columns: Sequence[str]) -> DataFrame:
-    """The current stored student layout, cells folded into a map of the filled ones."""
-    names = list(value_columns)
-    version = _newest_version(spark, output)
-    schema = ("student_id bigint, academic_history_id bigint, program_id bigint, year int, "
-              "semester int, group_id bigint, cells map<string,float>")
-    if version is None:
-        return spark.createDataFrame([], schema)
-    stored = widen(spark.read.parquet(f"{output}/{version}"), names)
-    return stored.select(*STUDENT_KEY, "group_id", cells_map(names).alias("cells"))
+    facts = read_fact_stream(spark, stream_path, max_files_per_trigger)
+    log = student_cell_log(spark, output)
+    _run(spark, student_cells(facts, term_dates, course_groups).writeStream.foreachBatch(
+        lambda batch, batch_id: log.write(merge_cells(batch), batch_id)).option("checkpointLocation", checkpoint))
+    log.compact(COMPACT_AFTER)
+
+
+def read_student_layout_stream(spark: SparkSession, output: str) -> DataFrame:
+    """The current student layout: one row per K5, with a map of the filled cells."""
+    filled = F.collect_list(F.when(F.col("latest").isNotNull(), F.struct("column_name", F.col("latest.grade").cast("float"))))
+    return (student_cell_log(spark, output).read().groupBy(*STUDENT_KEY)
+            .agg(F.max("group_id").alias("group_id"), F.map_from_entries(filled).alias("cells")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starshape import session
 from starshape.plans import documents, extracts, quality
 from starshape.sources.warehouse import Warehouse
-from starshape.streaming import jobs
+from starshape.streaming.batch_log import BatchLog
 
 
 def test_a_changed_file_of_equal_length_changes_the_fingerprint(spark, tmp_path):
@@ -38,13 +38,21 @@ def test_paths_without_a_scheme_follow_the_default_file_system(spark, tmp_path):
     assert (tmp_path / "run" / "done").read_text() == "v1"
 
 
-def test_an_unfinished_version_of_the_streamed_layout_is_passed_over(spark, tmp_path):
-    for name, done in (("v00000000", True), ("v00000001", True), ("v00000002", False)):
-        (tmp_path / name).mkdir()
-        if done:
-            (tmp_path / name / "_SUCCESS").touch()
-    assert jobs._newest_version(spark, str(tmp_path)) == "v00000001"
-    assert jobs._newest_version(spark, str(tmp_path), before="v00000001") == "v00000000"
+def test_a_batch_log_passes_over_unfinished_folders(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "k int, v int", lambda rows: rows.groupBy("k").max("v").toDF("k", "v"))
+    assert log.read().count() == 0
+    for i in range(3):
+        log.write(spark.createDataFrame([(1, i), (i, 5)], "k int, v int"), i)
+    log.compact()
+    log.write(spark.createDataFrame([(1, 9)], "k int, v int"), 3)
+    want = {(0, 5), (1, 9), (2, 5)}
+    assert {tuple(r) for r in log.read().collect()} == want
+    log.compact()
+    # Neither a compaction nor a batch that broke off counts.
+    (tmp_path / "upto-0000000003" / "_SUCCESS").unlink()
+    log.write(spark.createDataFrame([(1, 99)], "k int, v int"), 4)
+    (tmp_path / "batch-0000000004" / "_SUCCESS").unlink()
+    assert {tuple(r) for r in log.read().collect()} == want
 
 
 def test_document_jobs_leave_their_collections(spark, sf001, tmp_path):

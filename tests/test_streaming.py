@@ -7,11 +7,10 @@ import os
 import shutil
 import tempfile
 
-from starshape.operators.wide import catalog_courses
 from starshape.plans.reference_sql import reference_sql
-from starshape.sources.warehouse import SCHEMAS, Warehouse, table_path
+from starshape.sources.warehouse import SCHEMAS, Warehouse
 from starshape.streaming import jobs
-from tests.builders import fact, write_warehouse
+from tests.builders import fact, group_row, write_warehouse
 from tests.reference import compare, duckdb_connection
 
 
@@ -58,14 +57,11 @@ def test_dedup_emits_each_distinct_row_once(spark, odd):
 def test_stream_load_matches_latest_grade_per_cell(spark, sf001):
     root, staging, files, stream = _split(spark, sf001)
     wh = Warehouse(spark, sf001)
-    names = [c.column_name for c in catalog_courses(wh.course_groups)]
     _land(staging, files[:2], stream)
-    jobs.run_student_layout_stream(spark, stream, wh.term_dates, wh.course_groups, names, f"{root}/cp",
-                                   f"{root}/out", 1)
+    jobs.run_student_layout_stream(spark, stream, wh.term_dates, wh.course_groups, f"{root}/cp", f"{root}/out", 1)
     _land(staging, files[2:], stream)
-    jobs.run_student_layout_stream(spark, stream, wh.term_dates, wh.course_groups, names, f"{root}/cp",
-                                   f"{root}/out", 1)
-    result = jobs.read_student_layout_stream(spark, f"{root}/out", names)
+    jobs.run_student_layout_stream(spark, stream, wh.term_dates, wh.course_groups, f"{root}/cp", f"{root}/out", 1)
+    result = jobs.read_student_layout_stream(spark, f"{root}/out")
     con = duckdb_connection(sf001)
     sql = """
     WITH j AS (
@@ -87,7 +83,27 @@ def test_stream_load_matches_latest_grade_per_cell(spark, sf001):
     """
     message = compare(result, con, sql)
     assert message is None, message
-    assert table_path(sf001, "grade_facts")
+    jobs.student_cell_log(spark, f"{root}/out").compact()
+    assert compare(jobs.read_student_layout_stream(spark, f"{root}/out"), con, sql) is None
+
+
+def test_a_batch_writes_what_it_changed(spark):
+    source = write_warehouse(spark, {"course_groups": [group_row(), group_row(2, "200-B")]})
+    wh, root = Warehouse(spark, source), tempfile.mkdtemp(prefix="starshape-stream-")
+    early, late = dt.datetime(2021, 3, 2, 8), dt.datetime(2021, 4, 2, 8)
+    arrivals = [[fact(student=i, history=i, recorded=early) for i in range(200)],
+                [fact(student=5, history=5, grade=2.0, recorded=late), fact(student=5, history=5, course=2, recorded=late)],
+                [fact(student=5, history=5, grade=1.0, recorded=early), fact(student=5, history=5, grade=float("nan"), recorded=late)]]
+    log = jobs.student_cell_log(spark, f"{root}/out")
+    for rows in arrivals:
+        spark.createDataFrame(rows, SCHEMAS["grade_facts"]).write.mode("append").parquet(f"{root}/stream")
+        jobs.run_student_layout_stream(spark, f"{root}/stream", wh.term_dates, wh.course_groups, f"{root}/cp", f"{root}/out")
+        log.compact(at_least=2)
+    assert [spark.read.parquet(f"{root}/out/batch-{i:010d}").count() for i in range(3)] == [200, 2, 1]
+    assert spark.read.parquet(f"{root}/out/upto-0000000001").count() == 201
+    cells = {r.student_id: r.cells for r in jobs.read_student_layout_stream(spark, f"{root}/out").collect()}
+    assert len(cells) == 200 and cells[4] == {"grades_1_100": 4.0}
+    assert cells[5] == {"grades_1_100": 2.0, "grades_2_200_b": 4.0}
 
 
 def test_weekly_counts_close_weeks_and_drop_late_rows(spark):
