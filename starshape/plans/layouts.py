@@ -49,6 +49,9 @@ CELLS_SCHEMA = T.StructType([*[T.StructField(k, t, True) for k, t in KEY_TYPES.i
                              T.StructField("column_name", T.StringType(), True), T.StructField("grade", T.DoubleType(), True)])
 STUDENT_KEY = ("student_id", "academic_history_id", "program_id", "year", "semester")
 DATABASE = "grades_wide"
+# Folder of a student layout that can be updated bucket by bucket.
+BUCKET = "bucket"
+BUCKET_JOIN = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # One aggregate per course makes long generated methods; split them so the JIT compiles them.
 WIDE_CODEGEN = {"spark.sql.codegen.methodSplitThreshold": "256"}
 
@@ -430,31 +433,58 @@ def student_layout_of(wh: Warehouse, courses: Sequence[CatalogCourse], facts: Da
     return student_rows(cells, [c.column_name for c in courses])
 
 
+def write_student_buckets(rows: DataFrame, path: str, buckets: int, name: str, placed: bool = False) -> None:
+    """Store K5 rows like ``write_by_student``, with a folder for each bucket, so that buckets can be replaced one by one."""
+    ensure_database(rows.sparkSession)
+    rows = rows if placed else rows.repartition(buckets, "student_id")
+    (rows.withColumn(BUCKET, F.pmod(F.hash("student_id"), F.lit(buckets))).write.mode("overwrite")
+     .partitionBy(BUCKET).bucketBy(buckets, "student_id").sortBy(*STUDENT_KEY)
+     .option("path", path).format("parquet").saveAsTable(name))
+
+
+def _stored_buckets(spark: SparkSession, name: str) -> set[int]:
+    return {int(r.partition.partition("=")[2]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
+def merged_buckets(existing: DataFrame, incoming: DataFrame, value_columns: Sequence[str], touched: set[int]) -> DataFrame:
+    """The touched buckets with ``incoming`` merged in. Both sides are bucketed alike, so neither is shuffled."""
+    old = existing.where(F.col(BUCKET).isin(*touched)).drop(BUCKET)
+    merged = upsert_cells(old, incoming.drop(BUCKET), STUDENT_KEY, value_columns, ["group_id"])
+    return merged.select(*STUDENT_KEY, "group_id", *value_columns)
+
+
 def upsert_student_layout(spark: SparkSession, table: str, incoming: DataFrame,
                           value_columns: Sequence[str], target: str, version: str,
                           buckets: int) -> str:
-    """Merge ``incoming`` K5 rows into the stored student table and switch it to the result.
+    """Merge ``incoming`` K5 rows into a table of ``write_student_buckets``, rewriting only the buckets they touch.
 
-    The merge is written to a new location first; only then is the table
-    pointed at it, so readers see the old or the new layout, never a partial
-    one. New course columns widen the stored schema.
+    The merged buckets are written to a new location first; only then is the
+    table pointed at them, bucket by bucket, so readers see each bucket as it was
+    or as it is now, never a partial one. All other buckets keep their files. A
+    run that broke off is repaired by running it again. New course columns widen
+    the stored schema.
     """
     existing = spark.table(table)
-    existing_values = [c for c in existing.columns if c not in KEY_TYPES]
+    existing_values = [c for c in existing.columns if c not in KEY_TYPES and c != BUCKET]
     all_values = list(dict.fromkeys([*existing_values, *value_columns]))
-    merged = upsert_cells(existing, incoming, STUDENT_KEY, all_values, ["group_id"])
-    merged = merged.select(*STUDENT_KEY, "group_id", *all_values)
-    staged_path = f"{target}/{version}"
-    staged = f"{table}_{version}"
-    # Both sides may meet on the stored buckets instead of the full key.
-    with session_conf(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        write_by_student(merged, staged_path, buckets, staged)
-    added = [c for c in all_values if c not in existing_values]
-    if added:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` float' for c in added)})")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged_path}'")
-    spark.catalog.refreshTable(table)
-    spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    staged, arrived = f"{table}_{version}", f"{table}_{version}_incoming"
+    write_student_buckets(incoming, f"{target}/{version}-incoming", buckets, arrived)
+    touched = _stored_buckets(spark, arrived)
+    if touched:
+        # Both sides meet on their buckets instead of the full key.
+        with session_conf(spark, BUCKET_JOIN):
+            merged = merged_buckets(existing, spark.table(arrived), all_values, touched)
+            write_student_buckets(merged, f"{target}/{version}", buckets, staged, placed=True)
+        added = [c for c in all_values if c not in existing_values]
+        if added:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` float' for c in added)})")
+        known = _stored_buckets(spark, table)
+        for bucket in sorted(touched):
+            place, location = f"PARTITION ({BUCKET}={bucket})", f"LOCATION '{target}/{version}/{BUCKET}={bucket}'"
+            spark.sql(f"ALTER TABLE {table} {place} SET {location}" if bucket in known else f"ALTER TABLE {table} ADD {place} {location}")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE {staged}")
+    spark.sql(f"DROP TABLE {arrived}")
     return table
 
 
@@ -470,11 +500,8 @@ def wide_upsert_load(spark: SparkSession, source_dir: str, cutoff: str = "2022-0
     before = wh.grade_facts.where(F.col("recorded_at") < moment)
     after = wh.grade_facts.where(F.col("recorded_at") >= moment)
     table = table_name(root)
-    write_by_student(student_layout_of(wh, courses, before), f"{root}/v0", buckets, f"{table}_v0")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    register_student_table(spark, f"{root}/v0", names, buckets, table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}_v0")
+    write_student_buckets(student_layout_of(wh, courses, before), f"{root}/v0", buckets, table)
     upsert_student_layout(spark, table, student_layout_of(wh, courses, after), names, root, "v1", buckets)
     current = spark.table(table)
-    values = [c for c in current.columns if c not in KEY_TYPES]
+    values = [c for c in current.columns if c not in KEY_TYPES and c != BUCKET]
     return layout_cells(current, (*STUDENT_KEY, "group_id"), values)

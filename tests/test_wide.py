@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starshape.operators.wide import ColumnNameCollisionError, pivot_wide, sparse_cells
 from starshape.plans import layouts, workloads
+from starshape.session import session_conf
 from starshape.sources.warehouse import Warehouse
 from tests.builders import T0, fact, group_row, write_warehouse
 
@@ -138,8 +139,8 @@ def test_upsert_is_idempotent(spark):
     names = [c.column_name for c in courses]
     root = f"{folder}/idem"
     table = layouts.table_name(root)
-    layouts.write_by_student(layouts.student_layout_of(wh, courses, wh.grade_facts.where("grade = 1.0")),
-                             f"{root}/v0", 4, table)
+    layouts.write_student_buckets(layouts.student_layout_of(wh, courses, wh.grade_facts.where("grade = 1.0")),
+                                  f"{root}/v0", 4, table)
     incoming = layouts.student_layout_of(wh, courses, wh.grade_facts.where("grade = 3.0"))
     layouts.upsert_student_layout(spark, table, incoming, names, root, "v1", 4)
     once = sorted(map(tuple, spark.table(table).collect()))
@@ -147,6 +148,37 @@ def test_upsert_is_idempotent(spark):
     assert sorted(map(tuple, spark.table(table).collect())) == once
 
 
+def test_upsert_rewrites_only_the_buckets_it_touches(spark):
+    folder = write_warehouse(spark, {"grade_facts": [fact(student=i, history=i) for i in range(60)], "course_groups": GROUPS})
+    wh, root = Warehouse(spark, folder), f"{folder}/touched"
+    courses, table = layouts.catalog_courses(wh.course_groups), layouts.table_name(root)
+    names = [c.column_name for c in courses]
+    first = [n for n in names if "_1_" in n]
+    rows = layouts.student_layout_of(wh, courses, wh.grade_facts)
+    layouts.write_student_buckets(rows.where("student_id > 0").select(*layouts.STUDENT_KEY, "group_id", *first), f"{root}/v0", 8, table)
+    before = {r.student_id: r for r in spark.table(table).withColumn("file", F.input_file_name()).collect()}
+    # Student 7 gets another grade and a course that the table has no column for; student 0 is new.
+    changed = rows.where("student_id IN (0, 7)").withColumns({first[0]: F.lit(1.5).cast("float"), "grades_2_200_b": F.lit(2.0).cast("float")})
+    layouts.upsert_student_layout(spark, table, changed, names, root, "v1", 8)
+    after = {r.student_id: r for r in spark.table(table).withColumn("file", F.input_file_name()).collect()}
+    assert after.keys() == set(range(60))
+    touched = {after[0].bucket, after[7].bucket}
+    for i in range(1, 60):
+        assert (after[i].file == before[i].file) == (after[i].bucket not in touched)
+        assert after[i][first[0]] == (1.5 if i == 7 else 4.0) and after[i]["grades_2_200_b"] == (2.0 if i == 7 else None)
+
+
+def test_upsert_shuffles_neither_side(spark):
+    folder = write_warehouse(spark, {"grade_facts": [fact(student=i, history=i) for i in range(60)], "course_groups": GROUPS})
+    wh = Warehouse(spark, folder)
+    courses = layouts.catalog_courses(wh.course_groups)
+    for name in ("plan_a", "plan_b"):
+        layouts.write_student_buckets(layouts.student_layout_of(wh, courses, wh.grade_facts), f"{folder}/{name}", 8, f"grades_wide.{name}")
+    sides = (spark.table(f"grades_wide.{name}") for name in ("plan_a", "plan_b"))
+    with session_conf(spark, {**layouts.BUCKET_JOIN, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not _shuffles(layouts.merged_buckets(*sides, [c.column_name for c in courses], {1, 2, 3}))
+
+
 def test_unpivot_of_pivot_returns_the_filled_input(spark):
     long = spark.createDataFrame([(1, "a", 2.0), (1, "b", None), (2, "b", 1.5)], "k long, c string, v double")
     wide = pivot_wide(long, ["k"], "c", "v", ["a", "b"], "max")
