@@ -28,11 +28,13 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP = 50
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 21
 # Counts that a task gathers before it hands them on.
-HELD_ROWS = 1 << 20
+HELD_ROWS = 1 << 19
+# Terms that a task gathers before it looks for those that others dominate.
+MERGED_ROWS = 1 << 17
 # Rates that one block of terms holds while sources are compared.
-BLOCK_CELLS = 1 << 22
+BLOCK_CELLS = 1 << 17
 COUNTS = "lang string, source string, term string, count long, documents long"
 TERMS = "lang string, source string, term string, count long, lang_count long"
 
@@ -104,21 +106,28 @@ def skyband(source_counts: np.ndarray, lang_counts: np.ndarray, k: int) -> np.nd
     return np.sort(kept)
 
 
+def _merged(parts: list[pa.Table]) -> pa.Table:
+    """The rows of each group's skyband."""
+    rows = pa.concat_tables(parts).combine_chunks()
+    rows = rows.sort_by([("lang", "ascending"), ("source", "ascending"), ("term", "ascending")])
+    # Groups lie together now; a new one starts where language or source changes.
+    keys = [rows.column(i).combine_chunks().dictionary_encode().indices.to_numpy() for i in (0, 1)]
+    starts = np.flatnonzero(np.append(True, (np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0))[:len(rows)])
+    count, lang_count = (rows.column(i).to_numpy() for i in (3, 4))
+    kept = [a + skyband(count[a:b], lang_count[a:b], TOP) for a, b in zip(starts, [*starts[1:], len(rows)])]
+    return rows.take(pa.array(np.concatenate([np.zeros(0, np.int64), *kept])))
+
+
 def _skybands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The skyband of each group of a task, merged batch by batch."""
-    held: pa.Table | None = None
+    """The skyband of each group of a task. New rows are merged in when they outnumber what is held."""
+    held, new, rows = [], [], 0
     for batch in batches:
-        new = pa.Table.from_batches([batch])
-        rows = (new if held is None else pa.concat_tables([held, new])).combine_chunks()
-        rows = rows.sort_by([("lang", "ascending"), ("source", "ascending"), ("term", "ascending")])
-        # Groups lie together now; a new one starts where language or source changes.
-        keys = [rows.column(i).combine_chunks().dictionary_encode().indices.to_numpy() for i in (0, 1)]
-        starts = np.flatnonzero(np.append(True, (np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0))) if len(rows) else []
-        count, lang_count = (rows.column(i).to_numpy() for i in (3, 4))
-        kept = [a + skyband(count[a:b], lang_count[a:b], TOP) for a, b in zip(starts, [*starts[1:], len(rows)])]
-        held = rows.take(pa.array(np.concatenate(kept))) if kept else rows
-    if held is not None:
-        yield from held.to_batches()
+        new.append(pa.Table.from_batches([batch]))
+        rows += len(batch)
+        if rows > max(MERGED_ROWS, sum(map(len, held))):
+            held, new, rows = [_merged(held + new)], [], 0
+    if held or new:
+        yield from _merged(held + new).to_batches()
 
 
 def overused_terms(terms: DataFrame, groups: DataFrame) -> DataFrame:
@@ -149,9 +158,10 @@ def source_distances(terms: DataFrame, groups: DataFrame) -> DataFrame:
     Terms are dealt in blocks, each with a small matrix of rates, so no task
     needs all terms. The result has a row for every two sources by its purpose.
     """
-    # A block holds about as many terms as fit in its matrix beside all sources.
+    # A block's matrix has as many rates as the block has results, at least.
+    sources = F.count(F.lit(1)).over(Window.partitionBy("lang"))
     sized = groups.withColumn("blocks", 1 + F.floor(
-        F.col("terms") * F.count(F.lit(1)).over(Window.partitionBy("lang")) / BLOCK_CELLS).cast("int"))
+        F.col("terms") * sources / F.greatest(sources * sources, F.lit(BLOCK_CELLS))).cast("int"))
     rated = (terms.join(sized, ["lang", "source"])
              .select("lang", "source", "term", rate(F.col("count"), F.col("total"), F.col("terms")).alias("rate"),
                      F.pmod(F.xxhash64("term"), F.col("blocks")).cast("int").alias("block")))

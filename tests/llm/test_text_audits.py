@@ -142,7 +142,7 @@ def audit_by_hand(rows: list[tuple], min_documents: int) -> set[tuple]:
 @pytest.mark.parametrize("min_documents", [1, 3])
 def test_source_audit(docs, min_documents, monkeypatch):
     # Small blocks, so that terms are dealt over several of them.
-    monkeypatch.setattr(source_audit, "BLOCK_CELLS", 2000)
+    monkeypatch.setattr(source_audit, "BLOCK_CELLS", 20)
     found = source_audit.audit_sources(docs, min_documents).collect()
     assert {tuple(r) for r in found} == audit_by_hand(made_up_texts(), min_documents)
     assert len(found) == len({tuple(r)[:4] for r in found})
@@ -156,6 +156,19 @@ def test_skyband_holds_whatever_fewer_than_k_dominate():
         assert source_audit.skyband(own, whole, top).tolist() == [i for i, n in enumerate(over) if n < top]
 
 
+def test_skybands_are_merged_batch_by_batch(monkeypatch):
+    monkeypatch.setattr(source_audit, "MERGED_ROWS", 40)
+    pick = np.random.default_rng(9)
+    rows = [("en", f"s{i % 2}", f"t{i:05}", int(a), int(a + b)) for i, (a, b) in enumerate(pick.integers(0, 90, (2000, 2)))]
+    table = pa.table(list(zip(*rows)), names=["lang", "source", "term", "count", "lang_count"])
+    found = [r["term"] for part in source_audit._skybands(iter(table.to_batches(70))) for r in part.to_pylist()]
+    expected = []
+    for source in ("s0", "s1"):
+        own = [r for r in rows if r[1] == source]
+        expected += [own[i][2] for i in source_audit.skyband(np.array([r[3] for r in own]), np.array([r[4] for r in own]), 50)]
+    assert sorted(found) == sorted(expected)
+
+
 def test_term_counts_are_summed_within_bounded_memory(monkeypatch):
     monkeypatch.setattr(source_audit, "HELD_ROWS", 10)
     texts = [f"t{chr(97 + i % 26)} The the" for i in range(80)]
