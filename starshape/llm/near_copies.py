@@ -30,6 +30,7 @@ from starshape.llm.text_arrays import mixed, shingle_sets
 
 MEETING, MOST_GROUPS = 0.9997, 32
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 400, 1_000_000
+ID_BITS = 1 << 26  # 8 MiB
 
 
 def group_shape(percent: int) -> tuple[int, int]:
@@ -141,17 +142,32 @@ def _block_links(percent: int):
 
 def candidates(nodes: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) that connect the nodes which share a table key."""
-    first = nodes.select("doc_id", "second", F.posexplode("first").alias("i", "x"))
+    first = nodes.select("doc_id", F.posexplode("first").alias("i", "x"))
     # Only where the first half of a key is shared can the whole key be.
     shared = stored(first.groupBy("i", "x").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("i", "x"), "half-keys")
-    halves = stored(first.join(shared, ["i", "x"]).select("doc_id", "i", "x", "second"), "half-matches")
-    keys = (halves.select("doc_id", "i", "x", F.posexplode("second").alias("j", "y"))
+    halves = stored(first.join(shared, ["i", "x"]).select("doc_id", "i", "x"), "half-matches")
+    keys = (halves.join(nodes.select("doc_id", "second"), "doc_id").select("doc_id", "i", "x", F.posexplode("second").alias("j", "y"))
             .select("doc_id", F.xxhash64("i", "x", "j", "y").alias("key")))
     hubs = stored(keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
                   .where("hub < last").select("key", "hub"), "table-hubs")
     return keys.join(hubs, "key").where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and a few others, found without moving any row.
+
+    The ids set bits in a map of at most ``ID_BITS`` bits, which is the size that is
+    broadcast. Beyond as many ids the map fills up and lets more of the others pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    maps = stored(ids.groupBy(F.bitmap_bucket_number(bit).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")), "candidate-bits")
+    own = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (own / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (own % 8).cast("int")) == 1
+    return docs.withColumn("_part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "_part").where(marked).drop("_part", "_bits")
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -177,7 +193,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         "block-counts")
     members = stored(sized.join(blocks, "component").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).drop("n_shingles"), "block-members")
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").mapInArrow(
+    likely = likely_rows(docs.select(F.col("doc_id").cast("long"), "text"), members)
+    sets = stored(likely.join(members, "doc_id").mapInArrow(
         _full_sets(shingle_words), "doc_id long, component long, blocks int, block int, shingles binary"), "full-sets")
     # Every two blocks of a group meet once.
     other = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
