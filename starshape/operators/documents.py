@@ -73,5 +73,12 @@ def nest_children(df: DataFrame, keys: Sequence[str], parent_columns: Sequence[s
 
 
 def order_documents(docs: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Documents in key order on request (a global sort); child arrays are always sorted when nested."""
-    return docs.orderBy(*key) if key else docs
+    """Documents in key order on request; child arrays are always sorted when nested.
+
+    Each task gets a range of keys and sorts it, so written files follow each
+    other in key order by name, and no task handles more than its range.
+    """
+    if not key:
+        return docs
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartitionByRange(tasks, *key).sortWithinPartitions(*key)

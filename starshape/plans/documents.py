@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starshape.functions.columns import date_to_string, nan_to_null, to_document
-from starshape.operators.documents import dedup_keep_first, first_per_group, nest_children, sorted_struct_list
+from starshape.operators.documents import (dedup_keep_first, first_per_group, nest_children, order_documents,
+                                           sorted_struct_list)
 from starshape.operators.lookup import labelled_matches, lookup
 from starshape.operators.star import grades_denormalized as denormalize
 from starshape.operators.star import grades_long as long_rows
@@ -222,19 +223,29 @@ def collections_of(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def export_documents(wh: Warehouse, target: str) -> dict[str, str]:
+COLLECTION_KEYS = {
+    "students": ("student_id",), "courses": ("course_id",), "professors": ("professor_id",), "programs": ("program_id",),
+    "alt_grades": ("student_id", "academic_history_id", "course_id"),
+}
+
+
+def export_documents(wh: Warehouse, target: str, in_key_order: bool = False) -> dict[str, str]:
     """Write the five collections as JSON Lines under ``target``, replacing earlier output.
 
     The flat collection is written first and read back for the nested one, so
-    the star join and de-duplication run once.
+    the star join and de-duplication run once. ``in_key_order`` writes each
+    collection in the order of its key, over the names and the lines of its files.
     """
     paths = {name: f"{target}/{name}" for name in COLLECTION_SCHEMAS}
-    write_jsonl(flat_documents_of(first_grades(wh)), paths["alt_grades"])
-    flat = read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA)
-    write_jsonl(student_documents_of(flat), paths["students"])
-    write_jsonl(course_documents_of(wh.course_groups), paths["courses"])
-    write_jsonl(professor_documents_of(wh.professors), paths["professors"])
-    write_jsonl(wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()), paths["programs"])
+
+    def write(name: str, docs: DataFrame) -> None:
+        write_jsonl(order_documents(docs, COLLECTION_KEYS[name] if in_key_order else None), paths[name])
+
+    write("alt_grades", flat_documents_of(first_grades(wh)))
+    write("students", student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA)))
+    write("courses", course_documents_of(wh.course_groups))
+    write("professors", professor_documents_of(wh.professors))
+    write("programs", wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()))
     return paths
 
 
@@ -251,39 +262,39 @@ def document_export(spark: SparkSession, source_dir: str, target: str | None = N
     return out
 
 
-def write_read_copy(docs: DataFrame, path: str) -> None:
-    """A Parquet copy of a collection for reads, in ranges of history and group, sorted by them.
+# The ids that flat grade documents are looked up by; each has a copy sorted by it.
+READ_KEYS = ("academic_history_id", "group_id")
+
+
+def write_read_copy(docs: DataFrame, path: str, key: str) -> None:
+    """A Parquet copy of a collection for lookups on ``key``, ranged and sorted by it.
 
-    A lookup on ``academic_history_id`` skips every row group whose min/max
-    statistics exclude the id; a lookup on ``group_id`` still scans all files
-    but with the predicate pushed into the scan and only the needed columns
-    decoded, instead of parsing every JSON line. One history holds a handful
-    of documents, so the ranges stay even.
+    A lookup skips every row group whose min/max statistics exclude the id.
+    Documents of one id lie together; the other ids order them further, so that
+    an id with very many documents spreads over several ranges.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.repartitionByRange(n, "academic_history_id", "group_id")
-     .sortWithinPartitions("academic_history_id", "group_id")
-     .write.mode("overwrite").parquet(path))
+    order = [key, *[k for k in ("student_id", *READ_KEYS, "course_id") if k != key]]
+    order_documents(docs, order).write.mode("overwrite").parquet(path)
 
 
-def stored_flat_collection(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_flat_collection(spark: SparkSession, source_dir: str, key: str = READ_KEYS[0]) -> DataFrame:
     """The exported flat grades collection of this source, exported once and then reused.
 
-    The JSON Lines collection is what the export produces; reads go to a
-    Parquet copy made from it as read back (:func:`write_read_copy`), the way a
-    document store answers from an index rather than by parsing documents.
+    The JSON Lines collection is what the export produces; reads go to Parquet
+    copies made from it as read back, the one sorted by ``key``, the way a document
+    store answers from an index rather than by parsing documents.
     """
     wh = Warehouse(spark, source_dir)
     fingerprint = wh.fingerprint(("grade_facts", "students", "academic_histories", "course_groups"))
     root = cache_folder(spark, "flat_grades", fingerprint)
     path = f"{root}/alt_grades"
-    copy = f"{root}/alt_grades_reads"
     marker = f"{root}/_COMPLETE"
     if not path_exists(spark, marker):
         write_jsonl(flat_documents_of(first_grades(wh)), path)
-        write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), copy)
+        for name in READ_KEYS:
+            write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{name}", name)
         write_marker(spark, marker, "done")
-    return spark.read.schema(FLAT_GRADE_SCHEMA).parquet(copy)
+    return spark.read.schema(FLAT_GRADE_SCHEMA).parquet(f"{path}_by_{key}")
 
 
 # The four document reads: group 1298 by aggregation-match and by find (the
@@ -306,7 +317,7 @@ def grades_collection_reads(spark: SparkSession, source_dir: str, target: str |
 
 def grades_by_group(spark: SparkSession, source_dir: str, group_id: int = 1298) -> DataFrame:
     """Flat grade documents of one group id, in any course."""
-    return lookup(stored_flat_collection(spark, source_dir), group_id=group_id)
+    return lookup(stored_flat_collection(spark, source_dir, "group_id"), group_id=group_id)
 
 
 def grades_by_history(spark: SparkSession, source_dir: str, history_id: int) -> DataFrame:

@@ -162,12 +162,10 @@ def late_grade_audit(spark: SparkSession, source_dir: str, days: int = 30) -> Da
 QUARANTINE_REASONS = ("unknown_date", "unknown_group", "unknown_student", "unknown_history", "null_key")
 
 
-def quarantine_facts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Split facts into (failures, clean facts).
+def checked_facts(wh: Warehouse) -> DataFrame:
+    """Every fact unchanged, with the ``reasons`` why it cannot be migrated; none for a clean one.
 
-    Failures have one row per fact row and failed check, with a ``reason``;
-    clean facts pass every check and keep their columns unchanged. Each check
-    is a left join on a dimension's key, which adds a flag and never
+    Each check is a left join on a dimension's key, which adds a flag and never
     duplicates a fact, because dimension keys are unique.
     """
     facts = wh.grade_facts
@@ -188,19 +186,16 @@ def quarantine_facts(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_history").isNull(), F.lit("unknown_history")),
         F.when(null_key, F.lit("null_key")),
     ), lambda r: r.isNotNull())
-    checked = flagged.withColumn("_reasons", reasons)
-    failures = (checked.where(F.size("_reasons") > 0)
-                .select(*FACT_COLUMNS, F.explode("_reasons").alias("reason")))
-    clean = checked.where(F.size("_reasons") == 0).select(*FACT_COLUMNS)
-    return failures, clean
+    return flagged.select(*FACT_COLUMNS, reasons.alias("reasons"))
 
 
 def fact_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write failing facts to a quarantine table, all others unchanged beside it, and return the failures as read back."""
-    wh = Warehouse(spark, source_dir)
-    failures, clean = quarantine_facts(wh)
+    """Write all checked facts once, in a folder for clean ones and one for the quarantine.
+
+    Returns the quarantine as read back: one row per fact and failed check.
+    """
     root = target or run_folder(spark, "fact_quarantine")
-    path = f"{root}/quarantine"
-    failures.write.mode("overwrite").parquet(path)
-    clean.write.mode("overwrite").parquet(f"{root}/clean")
-    return spark.read.parquet(path).select(*FACT_COLUMNS, "reason")
+    checked = checked_facts(Warehouse(spark, source_dir))
+    checked.withColumn("clean", F.size("reasons") == 0).write.mode("overwrite").partitionBy("clean").parquet(root)
+    stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(root)
+    return stored.where("NOT clean").select(*FACT_COLUMNS, F.explode("reasons").alias("reason"))

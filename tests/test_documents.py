@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
 from pyspark.sql import functions as F
 
 from starshape.plans import documents
 from starshape.sources.jsonl import read_collection, write_jsonl
+from starshape.sources.warehouse import Warehouse
 from tests.builders import fact, group_row, history_row, student_row, write_warehouse
 
 GROUPS = [group_row(1, "100", name="Álgebra", group=1), group_row(2, "200", name="Cálculo", group=1)]
@@ -136,3 +138,20 @@ def test_first_row_attributes_and_extra_aggregates_come_from_one_grouping(spark)
     got = {r.k: (r.name, r.rows) for r in out.collect()}
     # A null ordering value sorts first, as in ascending struct order.
     assert got == {1: ("b", 3), 2: ("x", 2), 3: ("only", 1)}
+
+
+def test_lookups_read_only_files_that_can_hold_the_id(spark, sf01):
+    for key in documents.READ_KEYS:
+        docs = documents.stored_flat_collection(spark, sf01, key).withColumn("file", F.input_file_name())
+        spans = docs.groupBy("file").agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+        wanted = docs.groupBy(key).count().orderBy("count", key).first()[key]
+        # The statistics of all other files exclude the id, so a scan skips their row groups.
+        assert len(spans) == 8 and sum(s.low <= wanted <= s.high for s in spans) <= 2
+
+
+def test_collections_in_key_order(spark, sf001, tmp_path):
+    paths = documents.export_documents(Warehouse(spark, sf001), str(tmp_path), in_key_order=True)
+    for name, path in paths.items():
+        files = sorted(glob.glob(f"{path}/part-*"))
+        keys = [tuple(json.loads(line)[k] for k in documents.COLLECTION_KEYS[name]) for f in files for line in open(f, encoding="utf-8")]
+        assert keys == sorted(keys) and len(files) > 1

@@ -16,10 +16,9 @@ def test_quarantine_gives_one_row_per_failed_check(spark):
     facts = [fact(), fact(date=0), fact(date=0, group=99), fact(student=5, history=50)]
     folder = write_warehouse(spark, {"grade_facts": facts, "course_groups": [group_row()],
                                      "students": [student_row(1)], "academic_histories": [history_row(10, 1)]})
-    failures, clean = quality.quarantine_facts(Warehouse(spark, folder))
-    reasons = sorted(r.reason for r in failures.collect())
+    reasons = sorted(r.reason for r in quality.fact_quarantine(spark, folder).collect())
     assert reasons == ["unknown_date", "unknown_date", "unknown_group", "unknown_history", "unknown_student"]
-    assert clean.count() == 1
+    assert quality.checked_facts(Warehouse(spark, folder)).where("size(reasons) = 0").count() == 1
 
 
 def test_city_folding():

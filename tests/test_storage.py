@@ -63,12 +63,11 @@ def test_document_jobs_leave_their_collections(spark, sf001, tmp_path):
 
 def test_quarantined_and_clean_facts_account_for_all(spark, sf001, tmp_path):
     facts = Warehouse(spark, sf001).grade_facts
-    failing, clean = quality.quarantine_facts(Warehouse(spark, sf001))
-    quality.fact_quarantine(spark, sf001, str(tmp_path))
-    written = spark.read.parquet(str(tmp_path / "clean"))
-    assert written.count() == clean.count()
-    rest = facts.exceptAll(written.select(*facts.columns))
-    assert rest.distinct().count() == failing.select(*facts.columns).distinct().count()
+    failing = quality.fact_quarantine(spark, sf001, str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "clean=true"))
+    rest = facts.exceptAll(clean.select(*facts.columns))
+    assert clean.count() + rest.count() == facts.count()
+    assert rest.distinct().count() == failing.select(*facts.columns).distinct().count() > 0
 
 
 def test_snapshot_fails_on_a_missing_column(spark, sf001, tmp_path):
