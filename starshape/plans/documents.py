@@ -85,15 +85,15 @@ COLLECTION_SCHEMAS = {
 }
 
 
-def first_grades(wh: Warehouse) -> DataFrame:
-    """Denormalized facts reduced to one row per student, history and course.
+def first_grades(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """Denormalized facts (those given, or all) reduced to one row per student, history and course.
 
     The row kept is the first by grade date, group, professor, grade and
     approval (ascending, nulls and NaN last). The de-duplication shuffles on
     all three keys, so a student with very many rows spreads over many
     tasks, and its group limit drops repeated rows on the map side.
     """
-    rows = denormalize(wh.grade_facts, wh.students, wh.academic_histories, wh.course_groups)
+    rows = denormalize(wh.grade_facts if facts is None else facts, wh.students, wh.academic_histories, wh.course_groups)
     return dedup_keep_first(rows, ["student_id", "academic_history_id", "course_id"], FIRST_GRADE_ORDER)
 
 
