@@ -286,7 +286,7 @@ def stored_flat_collection(spark: SparkSession, source_dir: str, key: str = READ
     """
     wh = Warehouse(spark, source_dir)
     fingerprint = wh.fingerprint(("grade_facts", "students", "academic_histories", "course_groups"))
-    root = cache_folder(spark, "flat_grades", fingerprint)
+    root = cache_folder(spark, "flat_grade_copies", fingerprint)
     path = f"{root}/alt_grades"
     marker = f"{root}/_COMPLETE"
     if not path_exists(spark, marker):
