@@ -49,8 +49,10 @@ def expected_losses(wh: Warehouse) -> DataFrame:
         return F.struct(F.lit(target).alias("target"), F.col(unmatched).alias("unmatched"), excluded.alias("excluded"))
 
     targets = [losses(t, "layout_unmatched", F.col("layout_excluded")) for t in LAYOUT_TARGETS]
-    targets += [losses("students", "document_unmatched", F.col("left_out")), losses("alt_grades", "document_unmatched", F.lit(0).cast("long"))]
-    return counts.select("course_id", "facts", F.explode(F.array(*targets)).alias("t")).select("t.target", "course_id", "facts", "t.unmatched", "t.excluded")
+    targets += [losses("students", "document_unmatched", F.col("left_out")),
+                losses("alt_grades", "document_unmatched", F.lit(0).cast("long"))]
+    rows = counts.select("course_id", "facts", F.explode(F.array(*targets)).alias("t"))
+    return rows.select("t.target", "course_id", "facts", "t.unmatched", "t.excluded")
 
 
 def filled_cells(layout: DataFrame, courses: list[CatalogCourse]) -> DataFrame:
