@@ -6,8 +6,9 @@ the stretch of neighbouring strings that it is the anchor of. Of windows that ar
 the same, all but the earliest are repeats as a whole, which their hashes tell.
 
 Different windows around the same anchor share some strings at most. They are
-dealt by anchor into blocks of bounded size, and each block is indexed by its
-Burrows-Wheeler transform. Extending all its intervals backwards by one
+dealt by anchor into blocks of bounded size. Where an anchor has more windows
+than a block holds, they are first split by more of the bytes around it, which
+equal strings share too. Each block is indexed by its Burrows-Wheeler transform. Extending all its intervals backwards by one
 byte at a time, shortest common prefix first, and stopping at the given
 length, leaves one interval for each different string.
 """
@@ -15,13 +16,14 @@ length, leaves one interval for each different string.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshape.llm.tables import corpus_table, stored
+from starshape.llm.tables import StepTables, corpus_table
 from starshape.llm.text_arrays import PrefixHash, text_pieces
 
 ANCHOR_BYTES = 32
@@ -68,8 +70,8 @@ def _anchors(length: int):
                 window = hashes.of(first, last + length) + (at - first).astype(np.uint64)
                 begin = offsets[text]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row + text]), pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32)),
-                     pa.array(own[at].view(np.int64)), pa.array(window.view(np.int64))], ["doc_id", "first", "last", "anchor", "window"])
+                    [pa.array(ids[row + text]), *(pa.array(x.astype(np.int32)) for x in (first - begin, last - first, at - first)),
+                     pa.array(own[at].view(np.int64)), pa.array(window.view(np.int64))], ["doc_id", "first", "reach", "at", "anchor", "window"])
     return run
 
 
@@ -78,10 +80,10 @@ def _windows(length: int):
         for batch in batches:
             for doc_id, text, spots in zip(*(batch.column(c) for c in ("doc_id", "text", "spots")), strict=True):
                 data, spots = text.as_py().encode(), spots.values
-                first, last, anchor = (spots.field(c) for c in ("first", "last", "anchor"))
+                first, last, at, anchor = (spots.field(c) for c in ("first", "last", "at", "anchor"))
                 cut = [data[a:b + length] for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(cut), pa.int64()), first, anchor, pa.array(cut, pa.binary())],
-                                                 ["doc_id", "first", "anchor", "data"])
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(cut), pa.int64()), first, at, anchor, pa.array(cut, pa.binary())],
+                                                 ["doc_id", "first", "at", "anchor", "data"])
     return run
 
 
@@ -150,28 +152,54 @@ def _later_strings(length: int):
     return run
 
 
-def shared_strings(windows: DataFrame, length: int, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+def split_windows(windows: DataFrame, length: int, known: int) -> DataFrame:
+    """``windows`` whose strings share ``known`` bytes from ``at`` on, split into parts that share half of the others too.
+
+    A string has at least half of its other bytes on one side of those it shares.
+    Those with enough bytes before them form one part, the rest the other, so
+    every string stays in just one part, and equal strings get the same ``anchor``.
+    """
+    more = -(-(length - known) // 2)
+    last, border = F.octet_length("data") - length, F.col("at") - more
+
+    def part(side: int, begin: Column, end: Column, stretch: Column) -> Column:
+        shared = F.substring("data", stretch + 1, F.lit(known + more))
+        return F.when(begin <= end, F.struct(
+            (F.col("first") + begin).alias("first"), (F.col("at") - begin - (1 - side) * more).alias("at"),
+            F.xxhash64(F.lit(side), shared).alias("anchor"), F.substring("data", begin + 1, end - begin + length).alias("data")))
+
+    parts = F.array_compact(F.array(part(0, F.lit(0), F.least(border, last), border),
+                                    part(1, F.greatest(border + 1, F.lit(0)), last, F.col("at"))))
+    return windows.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*")
+
+
+def shared_strings(windows: DataFrame, length: int, block_windows: int, steps: StepTables) -> DataFrame:
     """Runs of starts (``doc_id``, ``first``, ``last``) of strings in ``windows`` that another window has earlier.
 
-    Anchors with more windows than a block holds have their strings compared one by one, by hash,
-    so no block outgrows a task.
+    ``at`` tells where the ``anchor`` of a window stands in its ``data``. No anchor keeps more different windows than a block holds.
     """
+    known, place = ANCHOR_BYTES, F.struct("doc_id", "first")
+    indexed, copies = [], []
+    while known < length:
+        crowded = steps.store(windows.groupBy("anchor").count().where(F.col("count") > block_windows).select("anchor"), f"crowded-{known}")
+        if crowded.isEmpty():
+            break
+        indexed.append(windows.join(crowded, "anchor", "left_anti"))
+        parts = steps.store(split_windows(windows.join(crowded, "anchor", "left_semi"), length, known), f"parts-{known}")
+        # As with whole windows: equal ones but the earliest are repeats, and a part without another of its anchor shares nothing.
+        same = steps.store(parts.groupBy("anchor", "at", "data").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")),
+                           f"different-parts-{known}")
+        copies.append(parts.join(same.where("n > 1").drop("n"), ["anchor", "at", "data"]).where(place > F.col("earliest"))
+                      .select("doc_id", "first", (F.col("first") + F.octet_length("data") - length).alias("last")))
+        several = same.groupBy("anchor").count().where("count > 1").select("anchor")
+        windows = steps.store(same.join(several, "anchor").select("earliest.*", "at", "anchor", "data"), f"windows-{known}")
+        known += -(-(length - known) // 2)
+    windows = reduce(DataFrame.unionByName, indexed, windows)
     blocks = -(-windows.count() // block_windows) or 1
-    crowded = stored(windows.groupBy("anchor").count().where(F.col("count") > block_windows).select("anchor"), "crowded-anchors")
     # Partitions by number of blocks: by size, small tables would be indexed in a single task.
-    indexed = (windows.join(crowded, "anchor", "left_anti").withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
-               .repartition(-(-blocks // TASK_BLOCKS), "block").groupBy("block").applyInArrow(_later_strings(length), PLACES))
-    if crowded.isEmpty():
-        return indexed
-    each = windows.join(crowded, "anchor", "left_semi").select(
-        "doc_id", "first", "data", F.explode(F.sequence(F.lit(0), F.length("data") - length)).alias("at"))
-    string = F.substring("data", F.col("at") + 1, F.lit(length))
-    strings = stored(each.select("doc_id", (F.col("first") + F.col("at")).alias("first"), F.xxhash64(string).alias("one"),
-                                 F.xxhash64(F.lit(1), string).alias("two")), "crowded-strings")
-    place = F.struct("doc_id", "first")
-    earliest = strings.groupBy("one", "two").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest")
-    later = strings.join(earliest, ["one", "two"]).where(place > F.col("earliest"))
-    return indexed.unionByName(later.select("doc_id", "first", F.col("first").alias("last")))
+    later = (windows.drop("at").withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
+             .repartition(-(-blocks // TASK_BLOCKS), "block").groupBy("block").applyInArrow(_later_strings(length), PLACES))
+    return reduce(DataFrame.unionByName, copies, later)
 
 
 def _cut(length: int):
@@ -204,20 +232,27 @@ def cut_repeats(docs: DataFrame, length: int = 100, block_windows: int = BLOCK_W
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     named = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = stored(named.mapInArrow(_anchors(length), PLACES + ", anchor long, window long"), "anchors")
-    again = stored(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("window") < F.max("window")).alias("differ"))
-                   .where("n > 1").select("anchor", "differ"), "repeated-anchors")
-    known = stored(anchors.join(again, "anchor"), "repeated-windows")
-    place = F.struct("doc_id", "first", "last")
-    earliest = stored(known.groupBy("anchor", "window", "differ").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")),
-                      "earliest-windows")
-    copies = (known.join(earliest.where("n > 1").select("anchor", "window", "earliest"), ["anchor", "window"])
-              .where(place > F.col("earliest")).select("doc_id", "first", "last"))
+    steps = StepTables(docs.sparkSession)
+    # ``reach`` and ``at`` count from the first string of a window to the last one and to the anchor.
+    anchors = steps.store(named.mapInArrow(_anchors(length), "doc_id long, first int, reach int, at int, anchor long, window long"), "anchors")
+    again = steps.store(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("window") < F.max("window")).alias("differ"))
+                        .where("n > 1").select("anchor", "differ"), "repeated-anchors")
+    known = steps.store(anchors.join(again, "anchor"), "repeated-windows")
+    steps.drop("anchors", "repeated-anchors")
+    place = F.struct("doc_id", "first", "reach", "at")
+    earliest = steps.store(known.groupBy("anchor", "window", "differ").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")),
+                           "earliest-windows")
+    copies = steps.store(known.join(earliest.where("n > 1").select("anchor", "window", "earliest"), ["anchor", "window"])
+                         .where(place > F.col("earliest")).select("doc_id", "first", (F.col("first") + F.col("reach")).alias("last")), "copies")
+    steps.drop("repeated-windows")
     spots = earliest.where("differ").select("earliest.*", "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last", "anchor")).alias("spots"))
-    windows = stored(named.join(spots, "doc_id").mapInArrow(_windows(length), "doc_id long, first int, anchor long, data binary"), "windows")
-    repeats = stored(copies.unionByName(shared_strings(windows, length, block_windows)).groupBy("doc_id")
-                     .agg(F.collect_list(F.struct("first", "last")).alias("repeats")), "repeats")
+        F.collect_list(F.struct("first", (F.col("first") + F.col("reach")).alias("last"), "at", "anchor")).alias("spots"))
+    windows = steps.store(named.join(spots, "doc_id").mapInArrow(
+        _windows(length), "doc_id long, first int, at int, anchor long, data binary"), "windows")
+    steps.drop("earliest-windows")
+    repeats = steps.store(copies.unionByName(shared_strings(windows, length, block_windows, steps)).groupBy("doc_id")
+                          .agg(F.collect_list(F.struct("first", "last")).alias("repeats")), "repeats")
+    steps.drop(*steps.folders.keys() - {"repeats"})
     return texts.join(repeats, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -119,9 +119,9 @@ def test_short_texts_alone_in_a_piece():
         assert (row, len(shingles)) == (0, max(min(n, 1), n - 4))
 
 
-def test_repeated_passages_match_a_scan(docs):
+def texts_without_repeats(texts: list[tuple]) -> dict[int, tuple]:
     seen, want = set(), {}
-    for i, text, *_ in made_up_texts():
+    for i, text in texts:
         data = (text or "").encode()
         gone = set()
         for at in range(len(data) - 99):
@@ -129,12 +129,27 @@ def test_repeated_passages_match_a_scan(docs):
             gone.update(range(at, at + 100) if string in seen else ())
             seen.add(string)
         want[i] = (len(data), len(gone), bytes(b for k, b in enumerate(data) if k not in gone))
-    # Blocks of two windows send most strings the way of crowded anchors.
+    return want
+
+
+def test_repeated_passages_match_a_scan(docs):
+    want = texts_without_repeats([r[:2] for r in made_up_texts()])
+    # In blocks of two windows, most anchors are crowded.
     for block_windows in (1024, 2):
         cut = repeated_passages.cut_repeats(docs, block_windows=block_windows)
         assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in cut.collect()} == want
 
 
+def test_a_line_in_thousands_of_different_texts(spark):
+    # A made-up line of 90 bytes, too short to repeat alone; every tenth text shares what follows it with others.
+    line = "".join(random.Random(7).choices("abcdefgh", k=90))
+    pick = random.Random(8)
+    texts = [(i, "".join(pick.choices("ijkl", k=60)) + line + ("the same end " if i % 10 == 0 else "") + "".join(pick.choices("mnop", k=60)))
+             for i in range(3000)]
+    cut = repeated_passages.cut_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in cut.collect()} == texts_without_repeats(texts)
+
+
 def test_string_classes_tell_equal_strings():
     data = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
     twice = np.concatenate([data[:900], data]).tobytes()
