@@ -4,6 +4,10 @@ Subwords are byte n-grams, hashed into buckets. A text's vector is the mean of
 its buckets' embeddings; since the softmax is linear, embeddings and weights
 fold into one table of scores per bucket, and prediction is a table lookup per
 n-gram over the whole text.
+
+The softmax only tells learned languages apart, so it is sure of texts in other
+ones too. The table therefore also says how common each bucket is in each
+language, and a text whose n-grams are too rare in its likeliest language is rejected.
 """
 
 from __future__ import annotations
@@ -48,22 +52,48 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    table: np.ndarray  # a score for each bucket and language
+    table: np.ndarray  # for each bucket, a score for each language, then the logarithm of its share in each
     sharpness: float  # fitted on texts that training did not see
     least_score: float  # texts below it are rejected
+    least_familiar: np.ndarray  # for each language; texts whose mean logarithm is below it are rejected
+
+    def familiar(self, means: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Whether texts of these ``means`` look like texts of ``language``."""
+        return means[np.arange(len(means)), len(self.languages) + language] >= self.least_familiar[language]
 
     def scores(self, means: np.ndarray) -> np.ndarray:
-        raised = means * self.sharpness
+        raised = means[:, :len(self.languages)] * self.sharpness
         raised = np.exp(raised - raised.max(axis=1, keepdims=True))
         return raised / raised.sum(axis=1, keepdims=True)
 
 
+def familiarity(rows: list[tuple], languages: int) -> np.ndarray:
+    """The logarithm of each bucket's share in each language; a tenth is spread over all buckets, so none is impossible."""
+    shares = np.zeros((1 << BUCKET_BITS, languages))
+    for (buckets, own), language in rows:
+        shares[buckets, language] += own
+    return np.log(0.9 * shares / np.maximum(shares.sum(axis=0), 1e-9) + 0.1 / len(shares))
+
+
+def least_familiarity(familiar: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """The border for each language, from held-back texts: three fifths of the way from its own to all others.
+
+    Texts of the other learned languages stand for those in languages not learned; without any,
+    n-grams at random do. A language without held-back texts has no border.
+    """
+    borders = np.full(familiar.shape[1], -np.inf)
+    for k in np.unique(truth):
+        own, others = familiar[truth == k, k], familiar[truth != k, k]
+        borders[k] = 0.4 * np.median(own) + 0.6 * (np.median(others) if len(others) else -BUCKET_BITS * np.log(2))
+    return borders
+
+
 def train(texts: list[str], labels: list[str], epochs: int = 6, rejected: float = 0.001, seed: int = 3) -> LanguageModel:
     """Fit on four fifths of the texts and short stretches of them; calibrate on the rest.
 
     The confidence is sharpened to fit the held-back texts. A text is rejected
     when no language reaches half of the probability, or less if that would
-    reject more than ``rejected`` of the held-back texts.
+    reject more than ``rejected`` of the held-back texts, and when it is not ``familiar``.
     """
     languages = sorted(set(labels))
     random = np.random.default_rng(seed)
@@ -90,10 +120,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rejected: float
             embeddings[buckets] -= rate * 10 * np.outer(shares, weights @ error)
             steps += change * change
             weights -= rate * change / np.sqrt(steps)
-    table = (embeddings @ weights).astype(np.float32)
+    table = np.hstack([embeddings @ weights, familiarity(rows, len(languages))]).astype(np.float32)
     means = np.array([shares @ table[buckets] for buckets, shares in (features(texts[i]) for i in held)])
     truth = np.array([languages.index(labels[i]) for i in held])
-    model = LanguageModel(languages, table, 1.0, 0.0)
+    model = LanguageModel(languages, table, 1.0, 0.0, least_familiarity(means[:, len(languages):], truth))
 
     def loss(sharpness: float) -> float:
         model.sharpness = sharpness
@@ -128,9 +158,9 @@ def _predictions(model: LanguageModel | None):
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            lang, score, familiar = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.ones(len(texts), bool)
             for row, data, offsets in text_pieces(texts) if model else ():
-                totals = np.zeros((len(offsets) - 1, len(model.languages)))
+                totals = np.zeros((len(offsets) - 1, model.table.shape[1]))
                 counts = np.zeros(len(offsets) - 1)
                 for n, buckets in zip(NGRAMS, ngram_buckets(data), strict=True):
                     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
@@ -138,11 +168,14 @@ def _predictions(model: LanguageModel | None):
                             totals[i] += np.bincount(buckets[a:b - n + 1], minlength=1 << BUCKET_BITS) @ model.table \
                                 if b - a > 1 << BUCKET_BITS else model.table[buckets[a:b - n + 1]].sum(axis=0)
                             counts[i] += b - a - n + 1
-                found = model.scores(totals / np.maximum(counts, 1)[:, None])
-                rows = slice(row, row + len(counts))
-                lang[rows], score[rows] = np.array(model.languages, object)[found.argmax(axis=1)], found.max(axis=1)
+                means = totals / np.maximum(counts, 1)[:, None]
+                found = model.scores(means)
+                best, rows = found.argmax(axis=1), slice(row, row + len(counts))
+                lang[rows], score[rows] = np.array(model.languages, object)[best], found.max(axis=1)
+                # A text of a single byte has no n-gram to judge it by.
+                familiar[rows] = model.familiar(means, best) | (counts == 0)
             lang[~letters], score[~letters] = UNKNOWN, 0.0
-            rejected = ~letters | (score < model.least_score) if model else ~letters
+            rejected = ~letters | ~familiar | (score < model.least_score) if model else ~letters
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                                              [*batch.schema.names, "lang_pred", "score", "rejected"])
     return run
@@ -153,7 +186,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     Texts without a letter, empty and null ones get ``und``, score 0 and are
     rejected; others get the likeliest language and are rejected only when its
-    score is too low. Without a model nothing is known: ``und``, score 0, and only
+    score is too low or the text does not look like texts of that language. Without a model nothing is known: ``und``, score 0, and only
     texts without letters are rejected. Columns of ``docs`` named like an added
     one are replaced.
     """
@@ -165,7 +198,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents whose language is clear, with the columns of ``docs``; learned from their own labels."""
+    """The documents whose language is clear, with the columns of ``docs``; learned from their own labels.
+
+    Null texts and those without a letter go. Repeated rows are judged alike, and an empty table stays empty.
+    """
     # Columns get plain names meanwhile, so none can clash with an added one.
     model = learn_languages(docs)
     renamed = docs.select(*[F.col(c).alias("text" if c == "text" else f"_in_{i}") for i, c in enumerate(docs.columns)])

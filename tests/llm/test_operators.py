@@ -211,6 +211,20 @@ def test_languages_of_long_texts_are_learned(docs):
     assert language_id.learn_languages(repeated).languages == ["en", "es"]
 
 
+def test_languages_never_learned_are_rejected(spark):
+    # Invented vocabularies stand for languages.
+    pick = random.Random(11)
+    words = {lang: ["".join(pick.choices(letters, k=pick.randint(2, 8))) for _ in range(400)]
+             for lang, letters in (("one", "aeioulmnrst"), ("two", "aeiukpthgdw"), ("three", "aouszcyjkwz"))}
+    texts = [(i, " ".join(pick.choices(words[lang], k=pick.randint(40, 200))), lang) for i, lang in enumerate(["one", "two", "three"] * 200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    for learned in (["one", "two"], ["one", "three"], ["three"]):
+        model = language_id.learn_languages(table.where(table.lang.isin(learned) & (table.doc_id < 400)))
+        found = language_id.identify(table.where("doc_id >= 400"), model).groupBy("lang").agg({"rejected": "count_if"}).collect()
+        rejected = {r[0]: r[1] / 66 for r in found}
+        assert all(rejected[k] <= 0.02 if k in learned else rejected[k] >= 0.9 for k in words)
+
+
 def test_raked_cells_meet_their_targets(spark, docs):
     cells = spark.createDataFrame([("a", "x", "t", 70), ("a", "y", "t", 10), ("b", "x", "t", 5), ("b", "y", "t", 15)],
                                   "source string, lang string, topic string, tokens long")
