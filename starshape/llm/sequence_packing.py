@@ -1,8 +1,9 @@
 """Packing documents into fixed-length training sequences with a grouping genetic algorithm.
 
 A solution is a set of sequences, each a group of pieces. Crossover takes whole
-well-filled sequences from one parent, removes the sequences of the other that
-hold the same pieces, and places the displaced pieces by best fit. Pieces are
+well-filled sequences from one parent and removes the sequences of the other that
+hold the same pieces. Displaced pieces first take the place of others where they fill
+a sequence better; what is left is placed by best fit. Pieces are
 dealt at random into blocks of bounded size. Each block has several islands,
 each a task's row of its own, that evolve apart for an epoch and then send
 their best solution to the next island. A block is done as soon as it needs no
@@ -17,6 +18,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from starshape.llm.tables import corpus_table, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT, CLOSING_ID = "<|endoftext|>", 0
 BLOCK_PIECES, ISLANDS, EPOCHS, GENERATIONS = 4096, 3, 4, 20
+PARENTS, SWAPPED, TRIED = 6, 3, 12  # solutions on an island; pieces that may leave a sequence at once, and of how many
 TASK_ISLANDS = 2  # an island is much work on few bytes, so tasks are not dealt by size
 
 Groups = list[list[int]]
@@ -98,6 +101,71 @@ def quality(groups: Groups, lengths: list[int], room: int) -> tuple[int, float]:
     return -len(groups), float((fill ** 2).sum())
 
 
+def first_fit(lengths: list[int], room: int, random: np.random.Generator) -> Groups:
+    """All pieces in random order, each in the first group that has room for it."""
+    groups: Groups = []
+    free = np.full(len(lengths), room)
+    for p in random.permutation(len(lengths)).tolist():
+        i = int(np.argmax(free >= lengths[p]))
+        free[i] -= lengths[p]
+        if i == len(groups):
+            groups.append([])
+        groups[i].append(p)
+    return groups
+
+
+class Displaced:
+    """Pieces without a group, by length, and how well one or two of them fill a given room."""
+
+    def __init__(self, pieces: list[int], lengths: list[int], room: int):
+        self.of_length: Groups = [[] for _ in range(room + 1)]
+        for p in pieces:
+            self.of_length[lengths[p]].append(p)
+        self.measure()
+
+    def measure(self) -> None:
+        """``fill[n]`` is the largest total of one or two pieces that is at most ``n``."""
+        there = np.array([bool(x) for x in self.of_length], float)
+        spectrum = np.fft.rfft(there, 2 * len(there))
+        pairs = np.fft.irfft(spectrum * spectrum, 2 * len(there))[:len(there)] > 0.5
+        self.fill = np.maximum.accumulate(np.where(pairs | (there > 0), np.arange(len(there)), 0)).tolist()
+
+    def take(self, total: int) -> list[int]:
+        """One or two pieces of this total, or none if they are gone since the last ``measure``."""
+        if self.of_length[total]:
+            return [self.of_length[total].pop()]
+        for n in range(total // 2, 0, -1):
+            one, other = self.of_length[n], self.of_length[total - n]
+            if one and other and (one is not other or len(one) > 1):
+                return [one.pop(), other.pop()]
+        return []
+
+
+def replace_pieces(groups: Groups, displaced: list[int], lengths: list[int], room: int, random: np.random.Generator) -> tuple[Groups, list[int]]:
+    """``groups``, each with up to ``SWAPPED`` pieces replaced by displaced ones that fill it better, and what is displaced then."""
+    stock, out = Displaced(displaced, lengths, room), []
+    for g in groups:
+        free = room - sum([lengths[p] for p in g])
+        gain, leaving, total = 0, (), 0
+        tried = g if len(g) <= TRIED else random.choice(g, TRIED, replace=False).tolist()
+        for some in (c for k in range(SWAPPED + 1) for c in combinations(tried, k)):
+            if gain == free:
+                break
+            tokens = sum([lengths[p] for p in some])
+            if stock.fill[free + tokens] - tokens > gain:
+                total = stock.fill[free + tokens]
+                gain, leaving = total - tokens, some
+        coming = stock.take(total) if gain else []
+        if coming:
+            for p in leaving:
+                stock.of_length[lengths[p]].append(p)
+            g = [p for p in g if p not in leaving] + coming
+        elif gain:
+            stock.measure()
+        out.append(g)
+    return out, [p for pieces in stock.of_length for p in pieces]
+
+
 def cross(one: Groups, other: Groups, lengths: list[int], room: int, random: np.random.Generator) -> Groups:
     """A child of ``one`` with some of the best-filled groups of ``other``."""
     fill = np.array(group_tokens(other, lengths)) + random.random(len(other)) * room * 0.02
@@ -108,28 +176,24 @@ def cross(one: Groups, other: Groups, lengths: list[int], room: int, random: np.
     # The emptiest groups are opened as well, or nothing could ever close them.
     whole = [whole[i] for i in np.argsort(-np.array(group_tokens(whole, lengths), np.int64), kind="stable")]
     opened = whole[len(whole) - len(whole) // 20 - 1:] if whole else []
-    kept = whole[:len(whole) - len(opened)]
-    return best_fit(displaced + [p for g in opened for p in g], lengths, room, injected + kept)
+    kept, displaced = replace_pieces(injected + whole[:len(whole) - len(opened)], displaced + [p for g in opened for p in g], lengths, room, random)
+    return best_fit(displaced, lengths, room, kept)
 
 
 def evolve(lengths: list[int], room: int, elites: list[Groups], seed: int) -> Groups:
-    """One epoch of an island: the best solution found from ``elites`` and new ones."""
+    """One epoch of an island: the best solution found from ``elites``, or else from plain best fit, and random ones."""
     random = np.random.default_rng(seed)
     fewest = -(-sum(lengths) // room)
-    pool = list(elites)
-    while len(pool) < 6:
-        first = random.permutation(len(lengths))[:len(lengths) // 4 * len(pool) // 6].tolist()
-        rest = np.setdiff1d(np.arange(len(lengths)), first).tolist()
-        pool.append(best_fit(rest, lengths, room, best_fit(first, lengths, room, [])))
-        if len(pool[-1]) <= fewest:
-            return pool[-1]
+    pool = list(elites) or [best_fit(list(range(len(lengths))), lengths, room, [])]
+    if min(map(len, pool)) > fewest:
+        pool += [first_fit(lengths, room, random) for _ in range(PARENTS - len(pool))]
     rated = sorted(((quality(g, lengths, room), i, g) for i, g in enumerate(pool)), reverse=True)
     for k in range(GENERATIONS):
         if len(rated[0][2]) <= fewest:
             break
         a, b = random.choice(len(rated), 2, replace=False)
         child = cross(rated[min(a, b)][2], rated[max(a, b)][2], lengths, room, random)
-        rated = sorted([*rated, (quality(child, lengths, room), -k - 1, child)], reverse=True)[:6]
+        rated = sorted([*rated, (quality(child, lengths, room), -k - 1, child)], reverse=True)[:PARENTS]
     return rated[0][2]
 
 

@@ -181,6 +181,23 @@ def fewest_sequences(lengths: list[int], room: int) -> int:
     return max(bounds)
 
 
+def test_evolution_needs_fewer_sequences_than_best_fit():
+    # Made-up triplets that fill 300 sequences to the last token.
+    pick, room, lengths = random.Random(5), 2048, []
+    for _ in range(300):
+        large = pick.randint(780, 1000)
+        middle = pick.randint(513, (room - large) // 2)
+        lengths += [large, middle, room - large - middle]
+    pick.shuffle(lengths)
+    best: list = []
+    for epoch in range(4):
+        best = [sequence_packing.evolve(lengths, room, best, epoch)]
+    assert sorted(p for g in best[0] for p in g) == list(range(900))
+    assert max(sequence_packing.group_tokens(best[0], lengths)) <= room
+    assert len(sequence_packing.best_fit(list(range(900)), lengths, room, [])) >= 340
+    assert len(best[0]) <= 315
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
