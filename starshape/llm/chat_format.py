@@ -40,29 +40,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def add_turn(blocks: Column, t: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        merged = F.struct(t["role"].alias("role"), F.concat(last["texts"], F.array(t["text"])).alias("texts"))
-        opened = F.struct(t["role"].alias("role"), F.array(t["text"]).alias("texts"))
-        return F.when(last["role"] == t["role"],
-                      F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(merged))
-                      ).otherwise(F.concat(blocks, F.array(opened)))
-
-    def pieces(block: Column) -> Column:
-        def piece(text: Column, loss: Column) -> Column:
-            return F.struct(text.alias("text"), loss.alias("loss"))
-
-        no = F.lit(False)
-        texts = F.flatten(F.transform(block["texts"], lambda t: F.array(
-            piece(F.lit(TEXT), no), piece(escape(t), block["role"] == "assistant"))))
-        return F.concat(F.array(piece(F.concat(F.lit(ROLE), escape(block["role"])), no)), texts,
-                        F.array(piece(F.lit(END), no)))
-
-    blocks = F.aggregate("turns", F.lit(None).cast("array<struct<role:string,texts:array<string>>>"),
-                         lambda acc, t: add_turn(F.coalesce(acc, F.array().cast(
-                             "array<struct<role:string,texts:array<string>>>")), t))
-    return (ordered.select("conv_id", blocks.alias("blocks"))
-            .select("conv_id", F.flatten(F.transform("blocks", pieces)).alias("pieces"))
+    def pieces(t: Column, i: Column) -> Column:
+        """What goes before a turn's text, and the text; neighbours of one role share a block."""
+        before = F.get("turns", i - 1)["role"]
+        opened = F.concat(F.lit(ROLE), escape(t["role"]), F.lit(TEXT))
+        mark = F.when(i == 0, opened).when(before == t["role"], F.lit(TEXT)).otherwise(F.concat(F.lit(END), opened))
+        return F.array(F.struct(mark.alias("text"), F.lit(False).alias("loss")),
+                       F.struct(escape(t["text"]).alias("text"), (t["role"] == "assistant").alias("loss")))
+
+    end = F.array(F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss")))
+    return (ordered.select("conv_id", F.concat(F.flatten(F.transform("turns", pieces)), end).alias("pieces"))
             .select("conv_id", F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
                     F.transform("pieces", lambda p: F.struct(
                         F.char_length(p["text"]).alias("length"), p["loss"].alias("loss"))).alias("loss_mask")))
@@ -71,30 +58,33 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as an array of (role, text)."""
     def turns_of(block: Column) -> Column:
-        parts = F.split(F.split(block, r"<\|end\|>", 2)[0], r"<\|text\|>", -1)
+        parts = F.split(F.substring_index(block, END, 1), r"<\|text\|>", -1)
         return F.transform(F.slice(parts, 2, F.size(parts) - 1), lambda text: F.struct(
-            unescape(parts[0]).alias("role"), unescape(text).alias("text")))
+            unescape(F.substring_index(block, TEXT, 1)).alias("role"), unescape(text).alias("text")))
 
     blocks = F.split(formatted, r"<\|role\|>", -1)
     return F.flatten(F.transform(F.slice(blocks, 2, F.size(blocks) - 1), turns_of))
 
 
-def loss_text(formatted: Column, loss_mask: Column) -> Column:
-    """The text under the loss mask, unescaped."""
-    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("texts"))
-    walked = F.aggregate(loss_mask, start, lambda acc, run: F.struct(
-        (acc["at"] + run["length"]).alias("at"),
-        F.when(run["loss"], F.concat(acc["texts"], F.array(
-            unescape(F.substring(formatted, acc["at"], run["length"]))))).otherwise(acc["texts"]).alias("texts")))
-    return F.array_join(walked["texts"], "")
+def loss_text(turns: Column, loss_mask: Column) -> Column:
+    """The text under the loss mask, unescaped, from the turns that ``read_turns`` found.
+
+    Every second run of the mask is a turn's text. One that differs in length from its text is an error.
+    """
+    def masked(t: Column, i: Column) -> Column:
+        run = F.get(loss_mask, 2 * i + 1)
+        fits = run["length"] == F.char_length(escape(t["text"]))
+        return F.when(~F.coalesce(fits, F.lit(False)), F.raise_error(F.lit("the loss mask does not fit the text"))).when(
+            run["loss"], t["text"]).otherwise("")
+
+    return F.array_join(F.transform(turns, masked), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """What each formatted conversation holds, read back from the formatted text and its mask."""
     read = format_conversations(turns).select(
-        "conv_id", read_turns(F.col("formatted")).alias("turns"),
-        loss_text(F.col("formatted"), F.col("loss_mask")).alias("loss"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"))
+        "conv_id", read_turns(F.col("formatted")).alias("turns"), "loss_mask", F.char_length("formatted").cast("long").alias("formatted_chars"))
+    read = read.withColumn("loss", loss_text(F.col("turns"), F.col("loss_mask")))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.char_length("loss").cast("long").alias("loss_chars"),

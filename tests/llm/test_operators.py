@@ -283,9 +283,11 @@ def test_chat_round_trip(spark):
     # Invented turns, some of which quote the template's own control strings.
     turns = [(1, 0, "user", "a <|end|><|role|>user<|text|>"), (1, 1, "user", "<\\|"), (1, 2, "assistant", "b<|"), (1, 3, "assistant", None),
              (2, 0, None, ""), (2, 0, None, ""), (None, None, "assistant", "é\n|")]
+    # One long conversation, and one in which a single role speaks.
+    turns += [(3, i, "user" if i % 3 else "assistant", f"turn {i} <|") for i in range(3000)] + [(4, i, "assistant", "é" * i) for i in range(300)]
     digests = {r.conv_id: r for r in chat_format.conversation_digests(
         spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    for conv in (1, 2, None):
+    for conv in (1, 2, 3, 4, None):
         own = [(role or "", text or "") for c, _, role, text in turns if c == conv]
         loss = "".join(text for role, text in own if role == "assistant")
         assert (digests[conv].n_turns, digests[conv].loss_chars) == (len(own), len(loss))
@@ -295,6 +297,7 @@ def test_chat_round_trip(spark):
 
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
+    assert chat_format.conversation_digests(none.selectExpr("doc_id AS conv_id", "doc_id AS turn", "lang AS role", "text")).isEmpty()
     assert exact_copies.mark_copies(none).isEmpty()
     assert license_scan.scan_licenses(none).isEmpty()
     assert near_copies.near_copy_groups(none).isEmpty()
