@@ -134,6 +134,20 @@ def collapse_to_key(cells: DataFrame, key: Sequence[str], order_col: str, column
     return wide.select(*key, F.col("_largest").alias(order_col), *columns)
 
 
+def cell_maps(cells: DataFrame, key: Sequence[str], column: str, value: str, order_col: str | None = None) -> DataFrame:
+    """Long rows straight to one ``map<name, value>`` per ``key``, without a column for each name.
+
+    For catalogs of thousands of courses, whose wide rows would be nearly empty. The
+    maps (``cells``) equal ``cells_map`` of ``pivot_wide`` with the largest value per cell or, with
+    ``order_col``, of ``collapse_to_key``. One exchange of narrow rows; a key without values keeps an empty map.
+    """
+    order = [order_col] if order_col else []
+    filled = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).cast(T.FloatType()).alias("value")))
+    single = cells.repartition(*key).groupBy(*key, column).agg(F.max(filled).alias("best"), *[F.max(c).alias(c) for c in order])
+    entry = F.when(F.col("best").isNotNull(), F.struct(F.col(column), F.col("best.value")))
+    return single.groupBy(*key).agg(*[F.max(c).alias(c) for c in order], F.map_from_entries(F.collect_list(entry)).alias("cells"))
+
+
 def cells_map(value_columns: Sequence[str], value_type: T.DataType = T.FloatType()) -> Column:
     """The filled cells of a wide row as ``map<name, value>``; no cell gives an empty map."""
     if not value_columns:

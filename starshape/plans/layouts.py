@@ -33,6 +33,7 @@ from starshape.operators.star import K5, K6, grades_long
 from starshape.operators.wide import (
     CatalogCourse,
     catalog_courses,
+    cell_maps,
     cells_map,
     collapse_to_key,
     pivot_wide,
@@ -253,6 +254,14 @@ class StoredLayouts:
         """The narrow cells that all layouts are built from, one per matched fact."""
         return self.spark.read.schema(CELLS_SCHEMA).parquet(self.cells_path)
 
+    def term_maps(self) -> DataFrame:
+        """K6 rows with their filled cells as a map, from the narrow cells alone; see ``store_cells``."""
+        return cell_maps(self.cells(), K6, "column_name", "grade")
+
+    def student_maps(self) -> DataFrame:
+        """K5 rows, groups merged, with their filled cells as a map, from the narrow cells alone."""
+        return cell_maps(self.cells(), K5, "column_name", "grade", "group_id").select(*STUDENT_KEY, "group_id", "cells")
+
     def term(self) -> DataFrame:
         return read_partitioned(self.spark, self.term_path, self.value_columns)
 
@@ -268,6 +277,20 @@ def default_buckets(spark: SparkSession) -> int:
     return _tasks(spark)
 
 
+def store_cells(wh: Warehouse, target: str, buckets: int | None = None, facts: DataFrame | None = None) -> StoredLayouts:
+    """Store only the narrow cells under ``target``.
+
+    With thousands of courses this is the whole migration: ``term_maps`` and ``student_maps``
+    read these cells, and no table gets a column per course.
+    """
+    names = [c.column_name for c in catalog_courses(wh.course_groups)]
+    stored = StoredLayouts(wh.spark, target, names, buckets or default_buckets(wh.spark))
+    facts = facts if facts is not None else wh.grade_facts
+    cells = checked_long(facts, wh.term_dates, wh.course_groups).drop("course_id")
+    cells.write.mode("overwrite").parquet(stored.cells_path)
+    return stored
+
+
 def migrate_wide(wh: Warehouse, target: str, on_duplicate: str = "max",
                  buckets: int | None = None, facts: DataFrame | None = None) -> StoredLayouts:
     """The whole wide migration: star schema to three stored layouts under ``target``.
@@ -276,12 +299,7 @@ def migrate_wide(wh: Warehouse, target: str, on_duplicate: str = "max",
     leaves identical layouts. Fails on a null key or on two courses mapping
     to one column name.
     """
-    spark = wh.spark
-    names = [c.column_name for c in catalog_courses(wh.course_groups)]
-    stored = StoredLayouts(spark, target, names, buckets or default_buckets(spark))
-    facts = facts if facts is not None else wh.grade_facts
-    cells = checked_long(facts, wh.term_dates, wh.course_groups).drop("course_id")
-    cells.write.mode("overwrite").parquet(stored.cells_path)
+    stored = store_cells(wh, target, buckets, facts)
     return load_layouts(stored.cells(), stored, on_duplicate)
 
 

@@ -60,6 +60,28 @@ def test_all_null_rows_are_kept_with_an_empty_map(spark):
     assert len(term) == 1 and term[0].cells == {}
 
 
+def test_maps_from_narrow_cells_equal_the_wide_layouts(spark, sf001):
+    stored = layouts.stored_layouts(spark, sf001)
+
+    def rows(df):
+        return sorted((tuple(r[:-1]), sorted(r.cells.items())) for r in df.collect())
+
+    assert rows(stored.term_maps()) == rows(layouts.layout_cells(stored.term(), layouts.K6, stored.value_columns))
+    assert rows(stored.student_maps()) == rows(layouts.layout_cells(
+        stored.student(), (*layouts.STUDENT_KEY, "group_id"), stored.value_columns))
+
+
+def test_a_catalog_of_five_thousand_courses(spark):
+    groups = [group_row(c, str(c), group=g) for c in range(1, 5001) for g in (1, 2)]
+    facts = [fact(course=c, group=1, grade=c % 50 / 10) for c in range(1, 5001)]
+    facts += [fact(course=7, group=2, grade=None), fact(course=8, group=2, grade=1.5)]
+    folder = write_warehouse(spark, {"grade_facts": facts, "course_groups": groups})
+    row, = layouts.store_cells(Warehouse(spark, folder), f"{folder}/layouts").student_maps().collect()
+    want = {f"grades_{c}_{c}": c % 50 / 10 for c in range(1, 5001)} | {"grades_8_8": 1.5}
+    assert row.group_id == 2
+    assert row.cells == pytest.approx(want)
+
+
 def test_course_without_grades_still_has_its_column(spark):
     stored, rows = student_rows(spark, [fact(course=1, group=1, grade=4.0)])
     assert "grades_29_1000048_b" in stored.value_columns
