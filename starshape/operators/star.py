@@ -79,19 +79,18 @@ def grades_denormalized(facts: DataFrame, students: DataFrame, histories: DataFr
     """One wide flat row per fact with student, history and course-group attributes.
 
     There is no date join, so facts with unknown dates stay. ``program_id`` and
-    the ``history_*`` fields come from the history. The history join comes
-    before the student join, so the result is already clustered by
-    ``student_id`` when no side is broadcast, and document builds keyed by
-    student reuse that shuffle.
+    the ``history_*`` fields come from the history. The course groups, the
+    smallest table with the longest texts, are joined last, so that their
+    attributes do not travel through the shuffles of the other joins.
     """
     base = facts.select("student_id", "academic_history_id", "course_id", "group_id",
                         "professor_id", "grade_date_id", "grade", "approved")
-    with_groups = join_course_groups(
-        base, course_groups.withColumnRenamed("name", "course_name"),
-        ["course_name", "group_number", "credits"])
-    with_history = join_academic_history(with_groups, histories, {
+    with_history = join_academic_history(base, histories, {
         "program_id": "program_id", "start_date": "history_start_date",
         "end_date": "history_end_date", "status": "history_status"})
     with_student = join_students(with_history, students,
                                  ["name", "birthdate", "nationality", "gender", "country", "city"])
-    return with_student.select(*DENORMALIZED_COLUMNS)
+    with_groups = join_course_groups(
+        with_student, course_groups.withColumnRenamed("name", "course_name"),
+        ["course_name", "group_number", "credits"])
+    return with_groups.select(*DENORMALIZED_COLUMNS)

@@ -89,12 +89,17 @@ def first_grades(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     """Denormalized facts (those given, or all) reduced to one row per student, history and course.
 
     The row kept is the first by grade date, group, professor, grade and
-    approval (ascending, nulls and NaN last). The de-duplication shuffles on
-    all three keys, so a student with very many rows spreads over many
-    tasks, and its group limit drops repeated rows on the map side.
+    approval (ascending, nulls and NaN last). It is chosen among the facts whose
+    group exists, before any attribute is joined: all facts of one document share
+    their student and history, so the other joins keep or drop them together. The
+    narrow facts are clustered by history once, for this choice and the history join.
     """
-    rows = denormalize(wh.grade_facts if facts is None else facts, wh.students, wh.academic_histories, wh.course_groups)
-    return dedup_keep_first(rows, ["student_id", "academic_history_id", "course_id"], FIRST_GRADE_ORDER)
+    facts = (wh.grade_facts if facts is None else facts).select("student_id", "academic_history_id", "course_id",
+                                                                "group_id", "professor_id", "grade_date_id", "grade", "approved")
+    known = facts.join(wh.course_groups.select("course_id", "group_id"), ["course_id", "group_id"], "left_semi")
+    first = dedup_keep_first(known.repartition(wh.fact_tasks(), "academic_history_id"),
+                             ["academic_history_id", "student_id", "course_id"], FIRST_GRADE_ORDER)
+    return denormalize(first, wh.students, wh.academic_histories, wh.course_groups)
 
 
 def flat_documents_of(first: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
 import json
 
 from pyspark.sql import functions as F
@@ -119,7 +120,7 @@ def test_export_counts_match_the_collections(spark, sf001, tmp_path):
     assert counts["alt_grades"] == documents.flat_grade_documents(spark, sf001).count()
     assert counts["students"] == documents.student_documents(spark, sf001).count()
     assert counts["courses"] == documents.course_documents(spark, sf001).count()
-    text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "export" / "students").glob("part-*"))
+    text = "".join(gzip.open(p, "rt", encoding="utf-8").read() for p in (tmp_path / "export" / "students").glob("part-*"))
     assert "NaN" not in text
 
 
@@ -153,5 +154,12 @@ def test_collections_in_key_order(spark, sf001, tmp_path):
     paths = documents.export_documents(Warehouse(spark, sf001), str(tmp_path), in_key_order=True)
     for name, path in paths.items():
         files = sorted(glob.glob(f"{path}/part-*"))
-        keys = [tuple(json.loads(line)[k] for k in documents.COLLECTION_KEYS[name]) for f in files for line in open(f, encoding="utf-8")]
+        keys = [tuple(json.loads(line)[k] for k in documents.COLLECTION_KEYS[name]) for f in files for line in gzip.open(f, "rt", encoding="utf-8")]
         assert keys == sorted(keys) and len(files) > 1
+
+
+def test_collection_files_are_compressed(spark, tmp_path):
+    folder = write_warehouse(spark, {"professors": [(i, "Ana", None, None, "F", "active", None, None) for i in range(500)]})
+    assert documents.professor_documents(spark, folder, str(tmp_path)).count() == 500
+    written = b"".join(p.read_bytes() for p in (tmp_path / "professors").glob("part-*"))
+    assert len(written) < 10_000
