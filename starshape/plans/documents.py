@@ -285,20 +285,22 @@ def write_read_copy(docs: DataFrame, path: str, key: str) -> None:
 def stored_flat_collection(spark: SparkSession, source_dir: str, key: str = READ_KEYS[0]) -> DataFrame:
     """The exported flat grades collection of this source, exported once and then reused.
 
-    The JSON Lines collection is what the export produces; reads go to Parquet
-    copies made from it as read back, the one sorted by ``key``, the way a document
-    store answers from an index rather than by parsing documents.
+    The JSON Lines collection is what the export produces; reads go to a Parquet
+    copy made from it as read back and sorted by ``key``, the way a document store
+    answers from an index rather than by parsing documents. Each copy is made when
+    its key is first asked for.
     """
     wh = Warehouse(spark, source_dir)
     fingerprint = wh.fingerprint(("grade_facts", "students", "academic_histories", "course_groups"))
     root = cache_folder(spark, "flat_grade_copies", fingerprint)
     path = f"{root}/alt_grades"
-    marker = f"{root}/_COMPLETE"
-    if not path_exists(spark, marker):
+    exported, copied = f"{root}/_EXPORTED", f"{root}/_COPIED_{key}"
+    if not path_exists(spark, exported):
         write_jsonl(flat_documents_of(first_grades(wh)), path)
-        for name in READ_KEYS:
-            write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{name}", name)
-        write_marker(spark, marker, "done")
+        write_marker(spark, exported, "done")
+    if not path_exists(spark, copied):
+        write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{key}", key)
+        write_marker(spark, copied, "done")
     return spark.read.schema(FLAT_GRADE_SCHEMA).parquet(f"{path}_by_{key}")
 
 

@@ -10,6 +10,7 @@ import json
 from pyspark.sql import functions as F
 
 from starshape.plans import documents
+from starshape.session import folder_names
 from starshape.sources.jsonl import read_collection, write_jsonl
 from starshape.sources.warehouse import Warehouse
 from tests.builders import fact, group_row, history_row, student_row, write_warehouse
@@ -163,3 +164,11 @@ def test_collection_files_are_compressed(spark, tmp_path):
     assert documents.professor_documents(spark, folder, str(tmp_path)).count() == 500
     written = b"".join(p.read_bytes() for p in (tmp_path / "professors").glob("part-*"))
     assert len(written) < 10_000
+
+
+def test_a_lookup_makes_only_the_copy_it_reads(spark):
+    folder = write_warehouse(spark, {"grade_facts": [fact()], "course_groups": [group_row()], "students": [student_row()],
+                                     "academic_histories": [history_row()]})
+    path = documents.stored_flat_collection(spark, folder, "group_id").inputFiles()[0].rsplit("/", 2)[0]
+    assert "alt_grades_by_group_id" in folder_names(spark, path) and "alt_grades_by_academic_history_id" not in folder_names(spark, path)
+    assert documents.grades_by_history(spark, folder, 10).count() == 1
