@@ -75,15 +75,14 @@ def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,
                columns: Sequence[str], on_duplicate: str = "error", placed: bool = False) -> DataFrame:
     """Long to wide: one row per ``index``, one float column per name in ``columns``.
 
-    Spark's pivot over the given names: each ``(index, column)`` cell is
-    aggregated, then cells are placed into their columns by a hash lookup of
-    the name, so the work per long row does not grow with the number of
-    columns. The long rows are hash-partitioned on ``index`` first, which
-    satisfies both aggregates: one shuffle of narrow long rows, instead of a
-    second shuffle of one dense array per index value and map task.
+    The filled cells of an index value are gathered as a small map and spread
+    over the columns last, so that no grouping, sort or shuffle handles wide,
+    nearly empty rows. The long rows are hash-partitioned on ``index`` first:
+    one shuffle of narrow long rows.
     ``placed=True`` says the rows are already partitioned on columns of
     ``index`` only (such as a layout's range partitioning on its full order),
-    so each index value sits in one task and no exchange is added.
+    so each index value sits in one task and no exchange is added; the wide rows
+    then come sorted by ``index`` within each task.
 
     ``on_duplicate="error"`` fails when two long rows fill one cell; ``"max"``
     keeps the largest non-null value. Rows whose values are all null are kept,
@@ -91,14 +90,15 @@ def pivot_wide(long: DataFrame, index: Sequence[str], column: str, value: str,
     """
     if on_duplicate not in ("error", "max"):
         raise ValueError("on_duplicate must be 'error' or 'max'")
-    if not placed:
-        long = long.repartition(*index)
-    if not columns:
-        return long.select(*index).distinct()
-    cell = F.max(F.col(value)).cast(T.FloatType())
-    if on_duplicate == "error":
-        cell = F.when(F.count("*") > 1, F.raise_error(F.lit("duplicate wide cell"))).otherwise(cell)
-    return long.groupBy(*index).pivot(column, list(columns)).agg(cell).select(*index, *columns)
+    maps = cell_maps(long, index, column, value, placed=placed, unique=on_duplicate == "error")
+    if placed:
+        maps = maps.sortWithinPartitions(*index)
+    return maps.select(*index, *spread_cells(columns))
+
+
+def spread_cells(columns: Sequence[str]) -> list[Column]:
+    """The map ``cells`` as one column per name, null where it has no such cell."""
+    return [F.col("cells").getItem(name).alias(name) for name in columns]
 
 
 def duplicate_cells(long: DataFrame, index: Sequence[str], column: str,
@@ -123,27 +123,25 @@ def collapse_to_key(cells: DataFrame, key: Sequence[str], order_col: str, column
     grow with the number of columns, and narrow rows are shuffled once, or not at
     all when they are ``placed`` by columns of ``key``.
     """
-    if not placed:
-        cells = cells.repartition(*key)
-    single = cells.groupBy(*key, order_col, column).agg(F.max(value).alias(value))
-    keyed = single.withColumn("_largest", F.max(order_col).over(Window.partitionBy(*key)))
-    if not columns:
-        return keyed.select(*key, F.col("_largest").alias(order_col)).distinct()
-    latest = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order_col))).cast(T.FloatType())
-    wide = keyed.groupBy(*key, "_largest").pivot(column, list(columns)).agg(latest)
-    return wide.select(*key, F.col("_largest").alias(order_col), *columns)
-
-
-def cell_maps(cells: DataFrame, key: Sequence[str], column: str, value: str, order_col: str | None = None) -> DataFrame:
+    return cell_maps(cells, key, column, value, order_col, placed).select(*key, order_col, *spread_cells(columns))
+
+
+def cell_maps(cells: DataFrame, key: Sequence[str], column: str, value: str, order_col: str | None = None,
+              placed: bool = False, unique: bool = False) -> DataFrame:
     """Long rows straight to one ``map<name, value>`` per ``key``, without a column for each name.
 
-    For catalogs of thousands of courses, whose wide rows would be nearly empty. The
-    maps (``cells``) equal ``cells_map`` of ``pivot_wide`` with the largest value per cell or, with
-    ``order_col``, of ``collapse_to_key``. One exchange of narrow rows; a key without values keeps an empty map.
+    The maps (``cells``) equal ``cells_map`` of ``pivot_wide`` with the largest value per cell or, with
+    ``order_col``, of ``collapse_to_key``; both build their wide rows from them. One exchange of narrow rows, or
+    none when they are ``placed`` by columns of ``key``; a key without values keeps an empty map. With
+    ``unique`` two rows for one cell are an error.
     """
     order = [order_col] if order_col else []
     filled = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).cast(T.FloatType()).alias("value")))
-    single = cells.repartition(*key).groupBy(*key, column).agg(F.max(filled).alias("best"), *[F.max(c).alias(c) for c in order])
+    best = F.max(filled)
+    if unique:
+        best = F.when(F.count("*") > 1, F.raise_error(F.lit("duplicate wide cell"))).otherwise(best)
+    rows = cells if placed else cells.repartition(*key)
+    single = rows.groupBy(*key, column).agg(best.alias("best"), *[F.max(c).alias(c) for c in order])
     entry = F.when(F.col("best").isNotNull(), F.struct(F.col(column), F.col("best.value")))
     return single.groupBy(*key).agg(*[F.max(c).alias(c) for c in order], F.map_from_entries(F.collect_list(entry)).alias("cells"))
 

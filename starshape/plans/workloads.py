@@ -18,7 +18,7 @@ from starshape.operators.star import K6
 from starshape.operators.wide import catalog_courses, course_catalog as catalog_of
 from starshape.operators.wide import duplicate_cells as duplicates_of
 from starshape.operators.wide import pivot_wide, sparse_cells
-from starshape.plans.layouts import STUDENT_KEY, checked_long, layout_cells, stored_layouts
+from starshape.plans.layouts import STUDENT, STUDENT_KEY, TERM, checked_long, layout_cells, stored_layouts
 from starshape.sources.warehouse import Warehouse
 
 # The nine students and the four first-semester years the reads look up, and
@@ -32,7 +32,7 @@ AVERAGED_COLUMNS = ("grades_46_2025972", "grades_29_1000048_b", "grades_10_10000
 def student_lookup(spark: SparkSession, source_dir: str,
                    student_ids: Sequence[int] = LOOKUP_STUDENT_IDS) -> DataFrame:
     """All student-layout rows of the given students."""
-    stored = stored_layouts(spark, source_dir)
+    stored = stored_layouts(spark, source_dir, [STUDENT])
     rows = lookup(stored.student(), student_id=list(student_ids))
     return layout_cells(rows, (*STUDENT_KEY, "group_id"), stored.value_columns)
 
@@ -40,7 +40,7 @@ def student_lookup(spark: SparkSession, source_dir: str,
 def term_lookup(spark: SparkSession, source_dir: str, years: Sequence[int] = LOOKUP_YEARS,
                 semester: int = LOOKUP_SEMESTER) -> DataFrame:
     """All term-layout rows of one semester of the given years (read by partition pruning)."""
-    stored = stored_layouts(spark, source_dir)
+    stored = stored_layouts(spark, source_dir, [TERM])
     rows = lookup(stored.term(), year=list(years), semester=semester)
     return layout_cells(rows, K6, stored.value_columns)
 
@@ -67,7 +67,7 @@ def avg_by_student(spark: SparkSession, source_dir: str,
     the buckets without a shuffle. The history id is dropped from the output,
     so a student with two histories in one program gives two rows.
     """
-    stored = stored_layouts(spark, source_dir)
+    stored = stored_layouts(spark, source_dir, [STUDENT])
     out = averages(stored.student(), ["student_id", "academic_history_id", "program_id"], columns)
     return out.select("student_id", "program_id", *[f"avg_{c}" for c in columns])
 
@@ -75,7 +75,7 @@ def avg_by_student(spark: SparkSession, source_dir: str,
 def avg_by_term(spark: SparkSession, source_dir: str,
                 columns: Sequence[str] = AVERAGED_COLUMNS) -> DataFrame:
     """Average three course columns of the term layout per year and semester."""
-    stored = stored_layouts(spark, source_dir)
+    stored = stored_layouts(spark, source_dir, [TERM])
     return averages(stored.term(), ["year", "semester"], columns)
 
 
@@ -94,7 +94,7 @@ def duplicate_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wide_cells_sparse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The term layout's filled cells: one row per K6 and filled course column."""
-    stored = stored_layouts(spark, source_dir)
+    stored = stored_layouts(spark, source_dir, [TERM])
     return sparse_cells(stored.term(), K6, stored.value_columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starshape.operators.wide import ColumnNameCollisionError, pivot_wide, sparse_cells
 from starshape.plans import layouts, workloads
-from starshape.session import session_conf
+from starshape.session import folder_names, session_conf
 from starshape.sources.warehouse import Warehouse
 from tests.builders import T0, fact, group_row, write_warehouse
 
@@ -262,3 +262,11 @@ def test_term_layout_rows_are_pivoted_inside_their_write_ranges(spark, sf001):
     wide = layouts.wide_rows(Warehouse(spark, sf001), layout=layouts.TERM)
     shuffles = _shuffles(wide.sortWithinPartitions(*layouts.TERM.order))
     assert len(shuffles) == 1 and "rangepartitioning(year" in shuffles[0]
+
+
+def test_a_term_lookup_builds_only_the_term_layout(spark):
+    folder = write_warehouse(spark, {"grade_facts": [fact()], "course_groups": GROUPS})
+    assert workloads.term_lookup(spark, folder).count() == 1
+    root = layouts.stored_layouts(spark, folder, []).root
+    assert "term" in folder_names(spark, root) and not {"program", "student"} & set(folder_names(spark, root))
+    assert workloads.student_lookup(spark, folder, [1]).count() == 1
