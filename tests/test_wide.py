@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starshape.operators.wide import ColumnNameCollisionError, pivot_wide, sparse_cells
 from starshape.plans import layouts, workloads
 from starshape.session import folder_names, session_conf
+from starshape.sources import warehouse
 from starshape.sources.warehouse import Warehouse
 from tests.builders import T0, fact, group_row, write_warehouse
 
@@ -270,3 +271,10 @@ def test_a_term_lookup_builds_only_the_term_layout(spark):
     root = layouts.stored_layouts(spark, folder, []).root
     assert "term" in folder_names(spark, root) and not {"program", "student"} & set(folder_names(spark, root))
     assert workloads.student_lookup(spark, folder, [1]).count() == 1
+
+
+def test_buckets_and_ranges_grow_in_number_with_the_facts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(warehouse, "FACT_BYTES_PER_TASK", 2000)
+    wh = Warehouse(spark, sf001)
+    assert layouts.default_buckets(wh) > 8
+    assert layouts.wide_rows(wh, layout=layouts.TERM).rdd.getNumPartitions() > 8
