@@ -150,10 +150,10 @@ def cells_map(value_columns: Sequence[str], value_type: T.DataType = T.FloatType
     """The filled cells of a wide row as ``map<name, value>``; no cell gives an empty map."""
     if not value_columns:
         return F.create_map().cast(T.MapType(T.StringType(), value_type))
-    m = F.map_from_arrays(
-        F.array(*[F.lit(n) for n in value_columns]),
-        F.array(*[F.col(n).cast(value_type) for n in value_columns]))
-    return F.map_filter(m, lambda _k, v: v.isNotNull())
+    # Empty cells go before the map is built, which is most of the work of a wide row.
+    return F.map_from_arrays(
+        F.array_compact(F.array(*[F.when(F.col(n).isNotNull(), F.lit(n)) for n in value_columns])),
+        F.array_compact(F.array(*[F.col(n).cast(value_type) for n in value_columns])))
 
 
 def sparse_cells(wide: DataFrame, key: Sequence[str], value_columns: Sequence[str],

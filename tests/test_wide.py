@@ -278,3 +278,11 @@ def test_buckets_and_ranges_grow_in_number_with_the_facts(spark, sf001, monkeypa
     wh = Warehouse(spark, sf001)
     assert layouts.default_buckets(wh) > 8
     assert layouts.wide_rows(wh, layout=layouts.TERM).rdd.getNumPartitions() > 8
+
+
+def test_wide_rows_are_neither_sorted_nor_grouped(spark, sf001):
+    name = workloads.AVERAGED_COLUMNS[0]
+    with session_conf(spark, {**layouts.WIDE_CODEGEN, "spark.sql.debug.maxToStringFields": "500"}):
+        plan = layouts.wide_rows(Warehouse(spark, sf001), layout=layouts.TERM)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if name in line]
+    assert steps and all("Project" in step for step in steps)
