@@ -75,13 +75,17 @@ def approval_flag_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retaken_courses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Courses an academic history took in two or more distinct terms: attempts, years, best grade."""
+    """Courses an academic history took in two or more distinct terms: attempts, years, best grade.
+
+    Few facts share a history and course, so they are dealt out by history before grouping, over tasks that
+    grow in number with the table; hash tables over whole input files would grow with these.
+    """
     wh = Warehouse(spark, source_dir)
     facts = join_term_dates(
         wh.grade_facts.select("academic_history_id", "course_id", "student_id", "grade_date_id", "grade"),
         wh.term_dates)
     term = F.col("year") * 10 + F.col("semester")
-    per_course = (facts.groupBy("academic_history_id", "course_id")
+    per_course = (facts.repartition(wh.fact_tasks(), "academic_history_id").groupBy("academic_history_id", "course_id")
                   .agg(F.count_distinct("year", "semester").alias("attempts"),
                        F.min(term).alias("_first"), F.max(term).alias("_last"),
                        F.max(F.when(is_usable_grade("grade"), F.col("grade"))).alias("best_grade"),

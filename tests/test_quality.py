@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from starshape.functions.text import fold_text_value
 from starshape.plans import analytics, extracts, quality
+from starshape.sources import warehouse
 from starshape.sources.warehouse import Warehouse
 from tests.builders import fact, group_row, history_row, student_row, write_warehouse
 
@@ -70,3 +72,12 @@ def test_quantiles_are_within_one_percent_of_rank(spark, sf001):
         for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
             got = getattr(q[course], name)
             assert lower(values, max(p - 0.01, 0)) <= got <= lower(values, min(p + 0.01, 1)), (course, p)
+
+
+def test_distinct_counts_run_over_tasks_that_grow_with_the_facts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(warehouse, "FACT_BYTES_PER_TASK", 2000)
+    tasks = warehouse.Warehouse(spark, sf001).fact_tasks()
+    assert tasks > 8
+    for job in (quality.retaken_courses,):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"hashpartitioning\(academic_history_id#\d+L, {tasks}\)", plan)
