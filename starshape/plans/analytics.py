@@ -211,17 +211,27 @@ def program_term_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrollment_by_program_term(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per history program and term: distinct students, histories and course enrolments."""
+    """Per history program and term: distinct students, histories and course enrolments.
+
+    Courses are counted per history first, then histories per student, each over tasks that grow in number
+    with the facts, so no task holds the distinct ids of a whole program.
+    """
     wh = Warehouse(spark, source_dir)
     facts = join_term_dates(
         wh.grade_facts.select("student_id", "academic_history_id", "course_id", "grade_date_id"),
         wh.term_dates)
     facts = facts.join(wh.academic_histories.select("academic_history_id", "program_id"),
                        "academic_history_id", "inner")
-    return (facts.groupBy("program_id", "year", "semester")
-            .agg(F.count_distinct("student_id").alias("students"),
-                 F.count_distinct("academic_history_id").alias("histories"),
-                 F.count_distinct("academic_history_id", "course_id").alias("enrolments")))
+    term, tasks = ["program_id", "year", "semester"], wh.fact_tasks()
+    per_history = (facts.repartition(tasks, "academic_history_id").groupBy(*term, "academic_history_id")
+                   .agg(F.size(F.collect_set("course_id")).alias("courses"), F.collect_set("student_id").alias("ids")))
+    # A history whose facts name several students counts once, with the first of them.
+    listed = per_history.select(*term, "courses", F.posexplode_outer("ids").alias("place", "student_id"))
+    once = F.coalesce("place", F.lit(0)) == 0
+    per_student = (listed.repartition(tasks, "student_id").groupBy(*term, "student_id")
+                   .agg(F.count_if(once).alias("histories"), F.sum(F.when(once, F.col("courses")).otherwise(0)).alias("enrolments")))
+    return per_student.groupBy(*term).agg(F.count("student_id").alias("students"), F.sum("histories").alias("histories"),
+                                          F.sum("enrolments").alias("enrolments"))
 
 
 def approx_grade_quantiles_by_course(spark: SparkSession, source_dir: str,

@@ -78,6 +78,13 @@ def test_distinct_counts_run_over_tasks_that_grow_with_the_facts(spark, sf001, m
     monkeypatch.setattr(warehouse, "FACT_BYTES_PER_TASK", 2000)
     tasks = warehouse.Warehouse(spark, sf001).fact_tasks()
     assert tasks > 8
-    for job in (quality.retaken_courses,):
+    for job in (quality.retaken_courses, analytics.enrollment_by_program_term):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert re.search(rf"hashpartitioning\(academic_history_id#\d+L, {tasks}\)", plan)
+
+
+def test_a_history_of_two_students_is_one_history(spark):
+    facts = [fact(student=1), fact(student=1), fact(student=2, course=2), fact(student=2, history=20)]
+    folder = write_warehouse(spark, {"grade_facts": facts, "academic_histories": [history_row(), history_row(20, 2)]})
+    row, = analytics.enrollment_by_program_term(spark, folder).collect()
+    assert (row.students, row.histories, row.enrolments) == (2, 2, 3)
