@@ -15,7 +15,7 @@ from starshape.functions.columns import GRADE_MAX, GRADE_MIN, PASS_MARK, is_usab
 from starshape.functions.text import fold_text
 from starshape.operators.facts import FACT_COLUMNS
 from starshape.operators.star import CELL_KEY, join_term_dates
-from starshape.session import run_folder
+from starshape.session import run_folder, session_conf
 from starshape.sources.warehouse import Warehouse
 
 
@@ -200,6 +200,8 @@ def fact_quarantine(spark: SparkSession, source_dir: str, target: str | None = N
     """
     root = target or run_folder(spark, "fact_quarantine")
     checked = checked_facts(Warehouse(spark, source_dir))
-    checked.withColumn("clean", F.size("reasons") == 0).write.mode("overwrite").partitionBy("clean").parquet(root)
+    # Both folders are written side by side; otherwise each task would first sort its facts by folder.
+    with session_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        checked.withColumn("clean", F.size("reasons") == 0).write.mode("overwrite").partitionBy("clean").parquet(root)
     stored = spark.read.schema(checked.schema.add("clean", "boolean")).parquet(root)
     return stored.where("NOT clean").select(*FACT_COLUMNS, F.explode("reasons").alias("reason"))
