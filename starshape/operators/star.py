@@ -75,19 +75,22 @@ DENORMALIZED_COLUMNS = (
 
 
 def grades_denormalized(facts: DataFrame, students: DataFrame, histories: DataFrame,
-                        course_groups: DataFrame) -> DataFrame:
+                        course_groups: DataFrame, tasks: int | None = None) -> DataFrame:
     """One wide flat row per fact with student, history and course-group attributes.
 
     There is no date join, so facts with unknown dates stay. ``program_id`` and
     the ``history_*`` fields come from the history. The course groups, the
     smallest table with the longest texts, are joined last, so that their
-    attributes do not travel through the shuffles of the other joins.
+    attributes do not travel through the shuffles of the other joins. With ``tasks``
+    the rows meet their students in that many tasks and stay clustered by student.
     """
     base = facts.select("student_id", "academic_history_id", "course_id", "group_id",
                         "professor_id", "grade_date_id", "grade", "approved")
     with_history = join_academic_history(base, histories, {
         "program_id": "program_id", "start_date": "history_start_date",
         "end_date": "history_end_date", "status": "history_status"})
+    if tasks:
+        with_history = with_history.repartition(tasks, "student_id")
     with_student = join_students(with_history, students,
                                  ["name", "birthdate", "nationality", "gender", "country", "city"])
     with_groups = join_course_groups(

@@ -92,14 +92,18 @@ def first_grades(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     approval (ascending, nulls and NaN last). It is chosen among the facts whose
     group exists, before any attribute is joined: all facts of one document share
     their student and history, so the other joins keep or drop them together. The
-    narrow facts are clustered by history once, for this choice and the history join.
+    narrow facts are clustered by history once, for this choice and the history join,
+    and then by student. Both times the number of tasks grows with the facts: sorted
+    rows compress so well that Spark, which goes by the compressed size, would put
+    too many of them into one task to sort them in memory.
     """
+    tasks = wh.fact_tasks()
     facts = (wh.grade_facts if facts is None else facts).select("student_id", "academic_history_id", "course_id",
                                                                 "group_id", "professor_id", "grade_date_id", "grade", "approved")
     known = facts.join(wh.course_groups.select("course_id", "group_id"), ["course_id", "group_id"], "left_semi")
-    first = dedup_keep_first(known.repartition(wh.fact_tasks(), "academic_history_id"),
+    first = dedup_keep_first(known.repartition(tasks, "academic_history_id"),
                              ["academic_history_id", "student_id", "course_id"], FIRST_GRADE_ORDER)
-    return denormalize(first, wh.students, wh.academic_histories, wh.course_groups)
+    return denormalize(first, wh.students, wh.academic_histories, wh.course_groups, tasks)
 
 
 def flat_documents_of(first: DataFrame) -> DataFrame:

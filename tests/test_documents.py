@@ -6,11 +6,15 @@ import datetime as dt
 import glob
 import gzip
 import json
+import re
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from starshape.plans import documents
-from starshape.session import folder_names
+from starshape.session import folder_names, session_conf
+from starshape.sources import warehouse as warehouse_source
 from starshape.sources.jsonl import read_collection, write_jsonl
 from starshape.sources.warehouse import Warehouse
 from tests.builders import fact, group_row, history_row, student_row, write_warehouse
@@ -172,3 +176,23 @@ def test_a_lookup_makes_only_the_copy_it_reads(spark):
     path = documents.stored_flat_collection(spark, folder, "group_id").inputFiles()[0].rsplit("/", 2)[0]
     assert "alt_grades_by_group_id" in folder_names(spark, path) and "alt_grades_by_academic_history_id" not in folder_names(spark, path)
     assert documents.grades_by_history(spark, folder, 10).count() == 1
+
+
+def clustered_by(plan_of, column):
+    """Over how many tasks the rows of a plan are dealt by ``column``, each time that they are."""
+    return {int(n) for n in re.findall(rf"hashpartitioning\({column}#\d+L?, (\d+)\)", plan_of._jdf.queryExecution().executedPlan().toString())}
+
+
+@pytest.fixture
+def many_tasks(spark, sf001, tmp_path, monkeypatch):
+    """A warehouse whose facts are many for the size of a task, and whose dimensions are too large to broadcast."""
+    monkeypatch.setattr(warehouse_source, "FACT_BYTES_PER_TASK", 2_000)
+    # A copy of its own, so that no collection stored by another test is read.
+    wh = Warehouse(spark, shutil.copytree(sf001, str(tmp_path / "source")))
+    assert wh.fact_tasks() > 8
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield wh
+
+
+def test_documents_meet_their_students_in_tasks_that_grow_with_the_facts(many_tasks):
+    assert clustered_by(documents.first_grades(many_tasks), "student_id") == {many_tasks.fact_tasks()}
