@@ -72,13 +72,14 @@ def nest_children(df: DataFrame, keys: Sequence[str], parent_columns: Sequence[s
     return grouped.select(*keys, *parents, name)
 
 
-def order_documents(docs: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def order_documents(docs: DataFrame, key: Sequence[str] | None = None, tasks: int | None = None) -> DataFrame:
     """Documents in key order on request; child arrays are always sorted when nested.
 
     Each task gets a range of keys and sorts it, so written files follow each
-    other in key order by name, and no task handles more than its range.
+    other in key order by name, and no task handles more than its range. ``tasks``
+    is the number of ranges, by default that of the session's shuffles.
     """
     if not key:
         return docs
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return docs.repartitionByRange(tasks, *key).sortWithinPartitions(*key)

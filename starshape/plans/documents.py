@@ -130,7 +130,7 @@ def flat_grade_documents(spark: SparkSession, source_dir: str, target: str | Non
     return written_collection(flat_documents_of(first_grades(Warehouse(spark, source_dir))), "alt_grades", target)
 
 
-def student_documents_of(flat: DataFrame, drop_null_keys: bool = True) -> DataFrame:
+def student_documents_of(flat: DataFrame, tasks: int, drop_null_keys: bool = True) -> DataFrame:
     """Nest flat grade documents: student -> academic_histories[] -> grades[].
 
     Histories are ordered by id and grades by course. With ``drop_null_keys``
@@ -141,9 +141,10 @@ def student_documents_of(flat: DataFrame, drop_null_keys: bool = True) -> DataFr
         flat = flat.na.drop(how="any", subset=list(STUDENT_GROUPING_FIELDS))
     # A document holds all of one student's grades, so its rows meet in one
     # task anyway; clustering by student once lets both nesting aggregates
-    # reuse the same shuffle.
+    # reuse the same shuffle. Documents that come clustered into as many tasks
+    # are not shuffled again.
     histories = nest_children(
-        flat.repartition("student_id"), ["student_id", "academic_history_id"],
+        flat.repartition(tasks, "student_id"), ["student_id", "academic_history_id"],
         ["program_id", "history_start_date", "history_end_date", "history_status",
          *STUDENT_FIELDS[1:]],
         list(GRADE_FIELDS), "grades", ["course_id"])
@@ -162,7 +163,8 @@ def student_documents_of(flat: DataFrame, drop_null_keys: bool = True) -> DataFr
 
 def student_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One nested document per student with facts and complete grouping attributes."""
-    return student_documents_of(flat_documents_of(first_grades(Warehouse(spark, source_dir))))
+    wh = Warehouse(spark, source_dir)
+    return student_documents_of(flat_documents_of(first_grades(wh)), wh.fact_tasks())
 
 
 def student_json_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,7 +226,7 @@ def collections_of(wh: Warehouse) -> dict[str, DataFrame]:
     """The five collections of one warehouse, by name."""
     flat = flat_documents_of(first_grades(wh))
     return {
-        "students": student_documents_of(flat),
+        "students": student_documents_of(flat, wh.fact_tasks()),
         "courses": course_documents_of(wh.course_groups),
         "professors": professor_documents_of(wh.professors),
         "programs": wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()),
@@ -245,13 +247,13 @@ def export_documents(wh: Warehouse, target: str, in_key_order: bool = False) ->
     the star join and de-duplication run once. ``in_key_order`` writes each
     collection in the order of its key, over the names and the lines of its files.
     """
-    paths = {name: f"{target}/{name}" for name in COLLECTION_SCHEMAS}
+    paths, tasks = {name: f"{target}/{name}" for name in COLLECTION_SCHEMAS}, wh.fact_tasks()
 
-    def write(name: str, docs: DataFrame) -> None:
-        write_jsonl(order_documents(docs, COLLECTION_KEYS[name] if in_key_order else None), paths[name])
+    def write(name: str, docs: DataFrame, tasks: int | None = None) -> None:
+        write_jsonl(order_documents(docs, COLLECTION_KEYS[name] if in_key_order else None, tasks), paths[name])
 
-    write("alt_grades", flat_documents_of(first_grades(wh)))
-    write("students", student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA)))
+    write("alt_grades", flat_documents_of(first_grades(wh)), tasks)
+    write("students", student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA), tasks), tasks)
     write("courses", course_documents_of(wh.course_groups))
     write("professors", professor_documents_of(wh.professors))
     write("programs", wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()))

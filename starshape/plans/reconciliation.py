@@ -69,7 +69,7 @@ def write_targets(wh: Warehouse, target: str) -> tuple[StoredLayouts, dict[str,
     stored = migrate_wide(wh, f"{target}/layouts")
     paths = {name: f"{target}/{name}" for name in COLLECTION_TARGETS}
     write_jsonl(flat_documents_of(first_grades(wh)), paths["alt_grades"])
-    write_jsonl(student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA)), paths["students"])
+    write_jsonl(student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA), wh.fact_tasks()), paths["students"])
     return stored, paths
 
 

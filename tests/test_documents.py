@@ -196,3 +196,10 @@ def many_tasks(spark, sf001, tmp_path, monkeypatch):
 
 def test_documents_meet_their_students_in_tasks_that_grow_with_the_facts(many_tasks):
     assert clustered_by(documents.first_grades(many_tasks), "student_id") == {many_tasks.fact_tasks()}
+
+
+def test_documents_are_nested_in_tasks_that_grow_with_the_facts(spark, many_tasks, tmp_path):
+    write_jsonl(documents.flat_documents_of(documents.first_grades(many_tasks)), str(tmp_path / "flat"))
+    flat = read_collection(spark, str(tmp_path / "flat"), documents.FLAT_GRADE_SCHEMA)
+    nested = documents.student_documents_of(flat, many_tasks.fact_tasks())
+    assert clustered_by(nested, "student_id") == {many_tasks.fact_tasks()}
