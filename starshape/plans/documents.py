@@ -277,15 +277,15 @@ def document_export(spark: SparkSession, source_dir: str, target: str | None = N
 READ_KEYS = ("academic_history_id", "group_id")
 
 
-def write_read_copy(docs: DataFrame, path: str, key: str) -> None:
+def write_read_copy(docs: DataFrame, path: str, key: str, tasks: int) -> None:
     """A Parquet copy of a collection for lookups on ``key``, ranged and sorted by it.
 
     A lookup skips every row group whose min/max statistics exclude the id.
     Documents of one id lie together; the other ids order them further, so that
-    an id with very many documents spreads over several ranges.
+    an id with very many documents spreads over several ranges, one for each of ``tasks``.
     """
     order = [key, *[k for k in ("student_id", *READ_KEYS, "course_id") if k != key]]
-    order_documents(docs, order).write.mode("overwrite").parquet(path)
+    order_documents(docs, order, tasks).write.mode("overwrite").parquet(path)
 
 
 def stored_flat_collection(spark: SparkSession, source_dir: str, key: str = READ_KEYS[0]) -> DataFrame:
@@ -305,7 +305,7 @@ def stored_flat_collection(spark: SparkSession, source_dir: str, key: str = READ
         write_jsonl(flat_documents_of(first_grades(wh)), path)
         write_marker(spark, exported, "done")
     if not path_exists(spark, copied):
-        write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{key}", key)
+        write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{key}", key, wh.fact_tasks())
         write_marker(spark, copied, "done")
     return spark.read.schema(FLAT_GRADE_SCHEMA).parquet(f"{path}_by_{key}")
 

@@ -203,3 +203,8 @@ def test_documents_are_nested_in_tasks_that_grow_with_the_facts(spark, many_task
     flat = read_collection(spark, str(tmp_path / "flat"), documents.FLAT_GRADE_SCHEMA)
     nested = documents.student_documents_of(flat, many_tasks.fact_tasks())
     assert clustered_by(nested, "student_id") == {many_tasks.fact_tasks()}
+
+
+@pytest.mark.parametrize("key", documents.READ_KEYS)
+def test_copies_for_lookups_are_sorted_in_tasks_that_grow_with_the_facts(spark, many_tasks, key):
+    assert len(documents.stored_flat_collection(spark, many_tasks.source_dir, key).inputFiles()) > 8
