@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from starshape.functions.columns import course_column_name
 
+CELLS_AT_ONCE = 4
+
 
 class DuplicateCellError(ValueError):
     """A strict pivot met two long rows for one wide cell."""
@@ -150,10 +152,14 @@ def cells_map(value_columns: Sequence[str], value_type: T.DataType = T.FloatType
     """The filled cells of a wide row as ``map<name, value>``; no cell gives an empty map."""
     if not value_columns:
         return F.create_map().cast(T.MapType(T.StringType(), value_type))
-    # Empty cells go before the map is built, which is most of the work of a wide row.
-    return F.map_from_arrays(
-        F.array_compact(F.array(*[F.when(F.col(n).isNotNull(), F.lit(n)) for n in value_columns])),
-        F.array_compact(F.array(*[F.col(n).cast(value_type) for n in value_columns])))
+    none = F.array().cast(T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", value_type)])))
+
+    def filled(names: Sequence[str]) -> Column:
+        cells = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast(value_type).alias("value")) for n in names])
+        return F.when(F.coalesce(*names).isNotNull(), F.filter(cells, lambda c: c["value"].isNotNull())).otherwise(none)
+
+    # Most cells of a wide row are empty, so a few columns at a time are passed over before anything is built from them.
+    return F.map_from_entries(F.concat(*[filled(value_columns[i:i + CELLS_AT_ONCE]) for i in range(0, len(value_columns), CELLS_AT_ONCE)]))
 
 
 def sparse_cells(wide: DataFrame, key: Sequence[str], value_columns: Sequence[str],
