@@ -33,17 +33,28 @@ def expected_losses(wh: Warehouse) -> DataFrame:
         return table.select(*keys, F.lit(True).alias(flag)).distinct()
 
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in STUDENT_GROUPING_FIELDS])
-    traced = (wh.grade_facts.select("course_id", "group_id", "grade_date_id", "student_id", "academic_history_id", "grade")
-              .join(known(wh.term_dates.withColumnRenamed("date_id", "grade_date_id"), "dated", "grade_date_id"), "grade_date_id", "left")
-              .join(known(wh.course_groups, "grouped", "course_id", "group_id"), ["course_id", "group_id"], "left")
+    matched = (wh.grade_facts.select("course_id", "group_id", "grade_date_id", "student_id", "academic_history_id", "grade")
+               .join(known(wh.term_dates.withColumnRenamed("date_id", "grade_date_id"), "dated", "grade_date_id"), "grade_date_id", "left")
+               .join(known(wh.course_groups, "grouped", "course_id", "group_id"), ["course_id", "group_id"], "left"))
+    # Only what is found out about a fact goes on to the larger dimensions, in tasks that grow in number with the facts.
+    tasks = wh.fact_tasks()
+    traced = (matched.select("course_id", "student_id", "academic_history_id", F.col("dated").isNotNull().alias("dated"),
+                             F.col("grouped").isNotNull().alias("grouped"), is_valid_grade("grade").alias("graded"))
+              .repartition(tasks, "academic_history_id")
               .join(known(wh.academic_histories, "enrolled", "academic_history_id"), "academic_history_id", "left")
+              .groupBy("academic_history_id", "student_id", "course_id", "dated", "grouped", "graded", "enrolled").agg(F.count("*").alias("n"))
+              .drop("academic_history_id").repartition(tasks, "student_id")
               .join(wh.students.select("student_id", complete.alias("complete")), "student_id", "left"))
-    in_layout = F.col("dated").isNotNull() & F.col("grouped").isNotNull()
-    in_documents = F.col("grouped").isNotNull() & F.col("enrolled").isNotNull() & F.col("complete").isNotNull()
+    in_layout = F.col("dated") & F.col("grouped")
+    in_documents = F.col("grouped") & F.col("enrolled").isNotNull() & F.col("complete").isNotNull()
+
+    def facts(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     counts = traced.groupBy("course_id").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.count_if(~in_layout).alias("layout_unmatched"), F.count_if(in_layout & ~is_valid_grade("grade")).alias("layout_excluded"),
-        F.count_if(~in_documents).alias("document_unmatched"), F.count_if(in_documents & ~F.col("complete")).alias("left_out"))
+        F.sum("n").alias("facts"),
+        facts(~in_layout).alias("layout_unmatched"), facts(in_layout & ~F.col("graded")).alias("layout_excluded"),
+        facts(~in_documents).alias("document_unmatched"), facts(in_documents & ~F.col("complete")).alias("left_out"))
 
     def losses(target: str, unmatched: str, excluded: Column) -> Column:
         return F.struct(F.lit(target).alias("target"), F.col(unmatched).alias("unmatched"), excluded.alias("excluded"))

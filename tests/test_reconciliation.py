@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import duckdb
 import pytest
 
 from starshape.plans.layouts import table_name
-from starshape.plans.reconciliation import migration_reconciliation, reconcile, write_targets
+from starshape.plans.reconciliation import expected_losses, migration_reconciliation, reconcile, write_targets
+from starshape.session import session_conf
+from starshape.sources import warehouse
 from starshape.sources.warehouse import Warehouse
 from tests.builders import fact, group_row, history_row, student_row, write_warehouse
 
@@ -67,3 +70,12 @@ def test_a_lost_file_shows(spark, sf001, tmp_path):
     spark.catalog.refreshTable(table_name(stored.student_path))
     after = {(r.target, r.course_id): r.stored for r in reconcile(wh, stored, paths).collect()}
     assert {t for (t, c) in before if after[t, c] < before[t, c]} == {"term", "student", "students"}
+
+
+def test_facts_are_traced_in_tasks_that_grow_with_them(spark, sf001, monkeypatch):
+    monkeypatch.setattr(warehouse, "FACT_BYTES_PER_TASK", 2_000)
+    wh = Warehouse(spark, sf001)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = expected_losses(wh)._jdf.queryExecution().executedPlan().toString()
+    for key in ("student_id", "academic_history_id"):
+        assert {int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan)} == {wh.fact_tasks()} != {8}
