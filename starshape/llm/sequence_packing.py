@@ -126,9 +126,12 @@ class Displaced:
     def measure(self) -> None:
         """``fill[n]`` is the largest total of one or two pieces that is at most ``n``."""
         there = np.array([bool(x) for x in self.of_length], float)
-        spectrum = np.fft.rfft(there, 2 * len(there))
-        pairs = np.fft.irfft(spectrum * spectrum, 2 * len(there))[:len(there)] > 0.5
-        self.fill = np.maximum.accumulate(np.where(pairs | (there > 0), np.arange(len(there)), 0)).tolist()
+        # Twice the room, often a power of two, is much faster to transform than a length with a large prime factor. Only
+        # two pieces that fill the room each would wrap around, to a total of 0, which counts for nothing.
+        size = 2 * (len(there) - 1)
+        spectrum = np.fft.rfft(there, size)
+        pairs = np.fft.irfft(spectrum * spectrum, size)[:len(there)] > 0.5
+        self.fill = np.maximum.accumulate(np.where(pairs | (there > 0), np.arange(len(there)), 0))
 
     def take(self, total: int) -> list[int]:
         """One or two pieces of this total, or none if they are gone since the last ``measure``."""
@@ -141,20 +144,27 @@ class Displaced:
         return []
 
 
+@lru_cache(maxsize=TRIED + 1)
+def leaving_choices(n: int) -> np.ndarray:
+    """Every choice of up to ``SWAPPED`` of ``n`` pieces, smallest first: a row each, with 1 for those that leave."""
+    chosen = [c for k in range(SWAPPED + 1) for c in combinations(range(n), k)]
+    return np.array([[i in c for i in range(n)] for c in chosen], float)
+
+
 def replace_pieces(groups: Groups, displaced: list[int], lengths: list[int], room: int, random: np.random.Generator) -> tuple[Groups, list[int]]:
     """``groups``, each with up to ``SWAPPED`` pieces replaced by displaced ones that fill it better, and what is displaced then."""
     stock, out = Displaced(displaced, lengths, room), []
     for g in groups:
         free = room - sum([lengths[p] for p in g])
-        gain, leaving, total = 0, (), 0
+        gain, leaving, total = 0, [], 0
         tried = g if len(g) <= TRIED else random.choice(g, TRIED, replace=False).tolist()
-        for some in (c for k in range(SWAPPED + 1) for c in combinations(tried, k)):
-            if gain == free:
-                break
-            tokens = sum([lengths[p] for p in some])
-            if stock.fill[free + tokens] - tokens > gain:
-                total = stock.fill[free + tokens]
-                gain, leaving = total - tokens, some
+        if free:
+            choices = leaving_choices(len(tried))
+            tokens = choices @ np.array([lengths[p] for p in tried], float)
+            fills = stock.fill[free + tokens.astype(np.int64)]
+            best = int(np.argmax(fills - tokens))
+            gain, total = int(fills[best] - tokens[best]), int(fills[best])
+            leaving = [p for p, leaves in zip(tried, choices[best], strict=True) if leaves]
         coming = stock.take(total) if gain else []
         if coming:
             for p in leaving:

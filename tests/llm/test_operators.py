@@ -306,3 +306,12 @@ def test_empty_tables_give_empty_results(docs):
     assert sequence_packing.pack_documents(none, sequence_packing.default_ranks()).isEmpty()
     assert language_id.drop_unidentified(none).isEmpty()
     assert source_mix.mix_documents(none).isEmpty()
+
+
+def test_displaced_pieces_fill_a_room_as_well_as_any_one_or_two_of_them():
+    from starshape.llm.sequence_packing import Displaced
+
+    lengths = [3, 9, 9, 16, 16, 5]
+    fill = Displaced(list(range(len(lengths))), lengths, 16).fill
+    totals = {0, *lengths, *(a + b for a in lengths for b in lengths)}
+    assert list(fill) == [max(t for t in totals if t <= n) for n in range(17)]
