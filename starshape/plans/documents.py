@@ -24,8 +24,8 @@ from starshape.operators.documents import (dedup_keep_first, first_per_group, ne
 from starshape.operators.lookup import labelled_matches, lookup
 from starshape.operators.star import grades_denormalized as denormalize
 from starshape.operators.star import grades_long as long_rows
-from starshape.session import cache_folder, path_exists, run_folder, write_marker
-from starshape.sources.jsonl import read_collection, write_jsonl
+from starshape.session import cache_folder, path_exists, run_folder, session_conf, write_marker
+from starshape.sources.jsonl import SHUFFLED_READS, read_collection, write_jsonl
 from starshape.sources.warehouse import Warehouse
 
 _B, _I, _S, _D = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType()
@@ -253,7 +253,8 @@ def export_documents(wh: Warehouse, target: str, in_key_order: bool = False) ->
         write_jsonl(order_documents(docs, COLLECTION_KEYS[name] if in_key_order else None, tasks), paths[name])
 
     write("alt_grades", flat_documents_of(first_grades(wh)), tasks)
-    write("students", student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA), tasks), tasks)
+    with session_conf(wh.spark, SHUFFLED_READS):
+        write("students", student_documents_of(read_collection(wh.spark, paths["alt_grades"], FLAT_GRADE_SCHEMA), tasks), tasks)
     write("courses", course_documents_of(wh.course_groups))
     write("professors", professor_documents_of(wh.professors))
     write("programs", wh.study_programs.select(*PROGRAM_SCHEMA.fieldNames()))
@@ -305,7 +306,8 @@ def stored_flat_collection(spark: SparkSession, source_dir: str, key: str = READ
         write_jsonl(flat_documents_of(first_grades(wh)), path)
         write_marker(spark, exported, "done")
     if not path_exists(spark, copied):
-        write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{key}", key, wh.fact_tasks())
+        with session_conf(spark, SHUFFLED_READS):
+            write_read_copy(read_collection(spark, path, FLAT_GRADE_SCHEMA), f"{path}_by_{key}", key, wh.fact_tasks())
         write_marker(spark, copied, "done")
     return spark.read.schema(FLAT_GRADE_SCHEMA).parquet(f"{path}_by_{key}")
 

@@ -208,3 +208,20 @@ def test_documents_are_nested_in_tasks_that_grow_with_the_facts(spark, many_task
 @pytest.mark.parametrize("key", documents.READ_KEYS)
 def test_copies_for_lookups_are_sorted_in_tasks_that_grow_with_the_facts(spark, many_tasks, key):
     assert len(documents.stored_flat_collection(spark, many_tasks.source_dir, key).inputFiles()) > 8
+
+
+def test_a_copy_for_lookups_is_shuffled_from_tasks_of_a_few_files(spark, many_tasks):
+    # With small tables broadcast, the collection gets a file from each of the many tasks.
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        documents.stored_flat_collection(spark, many_tasks.source_dir, "academic_history_id")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("copy by group", "")
+    try:
+        # However few cores there are, no task reads many of the collection's files.
+        with session_conf(spark, {"spark.sql.files.minPartitionNum": "1"}):
+            documents.stored_flat_collection(spark, many_tasks.source_dir, "group_id")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("copy by group") for s in tracker.getJobInfo(j).stageIds]
+    tasks = [s.numTasks for s in stages if s]
+    assert tasks and min(tasks) >= many_tasks.fact_tasks() / 4
